@@ -10,6 +10,7 @@ projection above the scan).
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,11 +35,13 @@ class TableSpec:
 
     @property
     def key(self) -> str:
-        return self.schema.fieldNames()[0]
+        return self.columns[0]
 
     @property
     def columns(self) -> list[str]:
-        return self.schema.fieldNames()
+        # Names only, read without a session: each "name type" pair starts the
+        # DDL or follows a top-level comma.
+        return re.findall(r"(?:^|,)\s*(\w+) ", self.ddl)
 
 
 TABLES: dict[str, TableSpec] = {}
