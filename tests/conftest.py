@@ -27,9 +27,8 @@ def data_set(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8, app_name="zaisan-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="zaisan-test-ckpt-"))
+    session = build_session("local[*]", shuffle_partitions=8, app_name="zaisan-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="zaisan-test-ckpt-"))
     yield session
 
 

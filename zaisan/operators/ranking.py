@@ -79,3 +79,26 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, nam
     joined = joined.select(numbered["*"], firsts["_first"])
     return (joined.withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
             .drop("_g", "_first"))
+
+
+def running_max_before(df: DataFrame, order: OrderSpec, value: str, name: str,
+                       partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over all rows before this one in ``order``.
+
+    A prefix maximum over the whole frame, computed without a single-task
+    window: rows are range-partitioned by ``order``, each partition computes
+    its own running maximum, and the maxima of earlier partitions (one row per
+    partition, broadcast) are folded in.  ``order`` must end in a unique key.
+    """
+    n = partitions or _partition_count(df)
+    ranged = (df.repartitionByRange(n, *order)
+              .withColumn("_pid", F.spark_partition_id()))
+    local = F.max(value).over(Window.partitionBy("_pid").orderBy(*order)
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    with_local = ranged.withColumn("_local", local)
+    per_part = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_part.select("_pid", F.max("_pmax").over(earlier).alias("_prev"))
+    joined = with_local.join(F.broadcast(prefix), "_pid", "left")
+    return (joined.withColumn(name, F.greatest(F.col("_local"), F.col("_prev")))
+            .drop("_pid", "_local", "_prev"))

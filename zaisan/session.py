@@ -27,9 +27,11 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "zaisan") -> SparkSession:
+                  app_name: str = "zaisan", checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -40,15 +42,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, created locally if unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        # Only a local session without the setting gets a folder of its own.
         configured = tempfile.mkdtemp(prefix="zaisan-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    return local_path(spark.sparkContext.getCheckpointDir()).rstrip("/")
+
+
+def local_path(path: str) -> str:
+    """``file:`` URIs as plain paths; other file-system URIs unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
