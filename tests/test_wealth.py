@@ -30,6 +30,7 @@ CASES = [
     (wealth.product_terms, wealth.PRODUCT_TERMS_SQL),
     (wealth.sell_or_borrow, wealth.SELL_OR_BORROW_SQL),
     (wealth.loan_prospects, wealth.LOAN_PROSPECTS_SQL),
+    (wealth.latest_ratings, wealth.LATEST_RATINGS_SQL),
 ]
 
 

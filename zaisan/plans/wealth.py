@@ -629,3 +629,33 @@ WHERE nd.need >= 5000000 AND nd.need <= 0.5 * col.collateral
 ORDER BY sb.tax_avoided DESC NULLS LAST, nd.customer_id
 LIMIT 20
 """
+
+
+# ---------------------------------------------------------------------------
+# Research on holdings
+
+def latest_ratings(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Newest analyst rating, its change, target price and upside for each held security."""
+    held = (table(spark, base, "fact_portfolio").filter(F.col("security_code").isNotNull())
+            .groupBy("security_code").agg(F.count_distinct("customer_id").alias("holder_count")))
+    reports = table(spark, base, "analyst_reports").filter(
+        (F.col("publish_date") <= F.lit(as_of)) & F.col("security_code").isNotNull())
+    newest = reports.groupBy("security_code").agg(F.max_by(
+        F.struct("report_id", "publish_date", "rating", "previous_rating", "target_price", "upside_pct"),
+        F.struct("publish_date", "report_id")).alias("r")).select("security_code", "r.*")
+    changed = F.when(F.col("previous_rating").isNotNull(), F.col("previous_rating") != F.col("rating"))
+    return held.join(newest, "security_code").select(
+        "security_code", "report_id", "publish_date", "rating", "previous_rating", changed.alias("rating_changed"),
+        "target_price", "upside_pct", "holder_count")
+
+
+LATEST_RATINGS_SQL = """
+WITH h AS (SELECT security_code, count(DISTINCT customer_id) AS holder_count FROM fact_portfolio
+           WHERE security_code IS NOT NULL GROUP BY security_code),
+r AS (SELECT * FROM analyst_reports WHERE publish_date <= DATE '2026-03-31' AND security_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY security_code ORDER BY publish_date DESC, report_id DESC) = 1)
+SELECT r.security_code, r.report_id, r.publish_date, r.rating, r.previous_rating,
+       CASE WHEN r.previous_rating IS NOT NULL THEN r.previous_rating <> r.rating END AS rating_changed,
+       r.target_price, r.upside_pct, h.holder_count
+FROM h JOIN r USING (security_code)
+"""
