@@ -57,8 +57,16 @@ def with_terms(df: DataFrame, text: Column) -> DataFrame:
 
 
 def train_classifier(labelled: DataFrame, text: Column, label_col: str) -> PipelineModel:
-    """Fit the pipeline on rows whose ``label_col`` is set."""
-    return classifier_pipeline(label_col).fit(with_terms(labelled.filter(F.col(label_col).isNotNull()), text))
+    """Fit the pipeline on rows whose ``label_col`` is set.
+
+    The tokenized training rows are kept in memory for the fit's passes (label
+    indexing, then counting) and released afterwards.
+    """
+    data = with_terms(labelled.filter(F.col(label_col).isNotNull()), text).persist()
+    try:
+        return classifier_pipeline(label_col).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, text: Column, out_col: str) -> DataFrame:
