@@ -145,16 +145,13 @@ def load_wealth_tables(spark: SparkSession, base: str, out_dir: str) -> DataFram
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
         written = spark.read.schema(spec.schema).parquet(f"{out_dir}/clean/{name}")
         kept[name] = written
-        rejected = spark.read.parquet(f"{out_dir}/quarantine/{name}")
-        n_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
-        n_out = written.agg(F.count(F.lit(1)).alias("rows_out"))
-        n_bad = rejected.agg(F.count(F.lit(1)).alias("rejected"))
-        keyed = [d.withColumn("_one", F.lit(1)) for d in (n_in, n_bad, n_out)]
-        row = reduce(lambda a, b: a.join(b, "_one"), keyed)
-        counts.append(row.select(F.lit(name).alias("table_name"), "rows_in",
-                                 (F.col("rows_in") - F.col("rows_out") - F.col("rejected")).alias("duplicates_dropped"),
-                                 "rejected", "rows_out"))
-    return reduce(DataFrame.unionByName, counts)
+        n_in = raw.count()
+        n_out = written.count()
+        n_bad = spark.read.parquet(f"{out_dir}/quarantine/{name}").count()
+        counts.append((name, n_in, n_in - n_out - n_bad, n_bad, n_out))
+    # One row per table: a seven-row result built from counted values.
+    return spark.createDataFrame(counts, "table_name string, rows_in bigint, duplicates_dropped bigint, "
+                                         "rejected bigint, rows_out bigint")
 
 
 def load_wealth_tables_sql() -> str:
