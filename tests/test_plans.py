@@ -48,4 +48,9 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_global_numbering_does_not_use_a_single_partition_window(spark):
     plan = plan_of(wealth.urgent_life_events(spark, data_set("sf0.001")))
     assert "rangepartitioning" in plan.lower()
-    assert "SinglePartition" not in plan or "TakeOrderedAndProject" in plan
+    lines = plan.splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    # Only the per-partition row counts (one row per range partition) may meet
+    # in one task; data rows never do.
+    for i in singles:
+        assert "HashAggregate(keys=[_pid" in lines[i + 1], lines[i:i + 2]
