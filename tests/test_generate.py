@@ -1,0 +1,86 @@
+"""Generated customer books: repeatable draws, exact arithmetic, and tables that pass the audit."""
+
+from __future__ import annotations
+
+import datetime as dt
+import tempfile
+from decimal import Decimal
+
+import duckdb
+from pyspark.sql import functions as F
+
+from zaisan.operators.quality import constraint_audit
+from zaisan.plans import wealth
+from zaisan.sources import generate as gen
+
+AS_OF = dt.date(2026, 4, 1)
+STAMP = dt.datetime(2026, 4, 1, 9, 0)
+BOOK = ["dim_customer", "dim_family", "fact_portfolio", "fact_transaction"]
+
+
+def test_uniform_reaches_both_ends_and_matches_duckdb(spark):
+    draws = gen.generate_rows(spark, 5000, partitions=4).select(
+        "rn", gen.uniform_column("rn", 0, 3, 7, "x").alias("u"),
+        gen.uniform_column("rn", -25, 45, 7, "y").alias("v"))
+    got = {(r.rn, r.u, r.v) for r in draws.collect()}
+    assert {u for _, u, _ in got} == {0, 1, 2, 3}
+    assert min(v for *_, v in got) == -25 and max(v for *_, v in got) == 45
+    sql = (f"SELECT rn, {gen.uniform_sql('rn', 0, 3, 7, 'x')}, {gen.uniform_sql('rn', -25, 45, 7, 'y')} "
+           "FROM range(1, 5001) t(rn)")
+    expected = {(int(a), int(b), int(c)) for a, b, c in duckdb.sql(sql).fetchall()}
+    assert got == expected
+
+
+def test_same_rows_whatever_the_partition_count(spark):
+    one = gen.generate_customers(spark, 400, seed=3, created_at=STAMP, partitions=1)
+    many = gen.generate_customers(spark, 400, seed=3, created_at=STAMP, partitions=7)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    other_seed = gen.generate_customers(spark, 400, seed=4, created_at=STAMP, partitions=7)
+    assert sorted(map(tuple, one.collect())) != sorted(map(tuple, other_seed.collect()))
+
+
+def test_customers_follow_their_segment_ranges(spark):
+    rows = gen.generate_customers(spark, 2000, seed=1, first_number=31).collect()
+    ranges = {s: (lo, lo + w * 99 // 100) for s, lo, w in gen.SEGMENTS}
+    assert {r.segment for r in rows} == set(ranges)
+    for r in rows:
+        lo, hi = ranges[r.segment]
+        assert lo <= r.total_assets <= hi
+        assert r.total_assets * Decimal("0.4") <= r.liquid_assets <= r.total_assets * Decimal("0.74")
+        assert 30 <= r.age <= 79 and r.rm_name is None and r.last_contact_date is None
+    ids = [r.customer_id for r in rows]
+    assert sorted(ids) == sorted(f"C{i:03d}" for i in range(31, 2031))
+
+
+def test_holdings_and_trades_arithmetic(spark):
+    lots = gen.generate_holdings(spark, 3000, (1, 100), seed=2, as_of=AS_OF).collect()
+    for r in lots:
+        assert r.market_value == r.quantity * r.current_price
+        assert (r.unrealized_gain > 0) == (r.unrealized_gain_pct > 0)
+        assert abs(r.acquisition_price * (1 + r.unrealized_gain_pct / 100) - r.current_price) < Decimal("0.001")
+        assert (AS_OF - r.acquisition_date).days in range(30, 731)
+    assert {r.security_code for r in lots} == {s[1] for s in gen.SECURITIES}
+    trades = gen.generate_trades(spark, 3000, (1, 100), seed=2, as_of=AS_OF).collect()
+    for r in trades:
+        assert r.amount == min(r.quantity * r.price, gen.MAX_TRADE_AMOUNT)
+        assert r.fee == (r.amount * Decimal("0.001")).quantize(Decimal(1), "ROUND_HALF_UP")
+        if r.transaction_type == gen.SALE:
+            assert r.net_amount == (r.amount * Decimal("0.979")).quantize(Decimal(1), "ROUND_HALF_UP")
+            assert r.tax > 0
+        else:
+            assert r.net_amount == (r.amount * Decimal("1.001")).quantize(Decimal(1), "ROUND_HALF_UP")
+            assert r.tax == 0
+    assert {r.transaction_type for r in trades} == set(gen.TRADE_TYPES)
+
+
+def test_generated_book_passes_the_audit_and_feeds_jobs(spark):
+    folder = tempfile.mkdtemp(prefix="zaisan-book-")
+    gen.generate_book(spark, folder, 300, seed=5, as_of=AS_OF, created_at=STAMP, partitions=3)
+    audit = constraint_audit(spark, folder, BOOK)
+    assert audit.filter(F.col("violations") != 0).count() == 0
+    assert {r.rule for r in audit.collect()} >= {"duplicate_key", "orphan", "null_required"}
+    family = spark.read.parquet(f"{folder}/dim_family.parquet")
+    heirs = family.filter("is_heir").select("relationship", "heir_priority").distinct().collect()
+    assert {(r.relationship, r.heir_priority) for r in heirs} <= {
+        (rel, i + 1) for i, rel in enumerate(gen.RELATIONS[:gen.HEIR_RELATIONS])}
+    assert wealth.inheritance_tax(spark, folder).count() == 300
