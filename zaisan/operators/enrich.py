@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from zaisan.functions.columns import col_of, split_codes
 from zaisan.functions.text import nfkc, terms
+from zaisan.operators.joins import small_or_shuffled
 from zaisan.operators.ranking import top_k_per_group
 
 # ---------------------------------------------------------------------------
@@ -317,6 +318,10 @@ def offline_summary_model(prompt: str) -> str:
 # ---------------------------------------------------------------------------
 # Similarity
 
+#: Most (key, term) weight rows of a small side broadcast in a similarity join.
+MAX_BROADCAST_TERMS = 1_000_000
+
+
 def term_weights(df: DataFrame, key: Sequence[str], text: Column) -> DataFrame:
     """``(key..., term, w)``: unit-length ``1 + ln tf`` weights of each row's terms."""
     tf = df.select(*key, F.explode(terms(text)).alias("term")).groupBy(*key, "term").agg(
@@ -340,11 +345,13 @@ def nearest(candidates: DataFrame, anchors: DataFrame, key: str, text_col: str,
 
     ``anchors`` is a small set (one row per anchor); its term weights are
     joined to the candidates' by term, so only candidates sharing a term are
-    ever scored.
+    ever scored.  The anchor terms are broadcast after a size check, so the
+    candidates are not shuffled by term and a common term is no hot key.
     """
     wc = term_weights(candidates, [key], F.col(text_col))
     wa = term_weights(anchors.select(F.col(key).alias("anchor_id"), text_col), ["anchor_id"], F.col(text_col)) \
         .withColumnRenamed("w", "wa")
+    wa = small_or_shuffled(wa, MAX_BROADCAST_TERMS)
     scores = (wa.join(wc, "term").filter(F.col(key) != F.col("anchor_id"))
               .groupBy("anchor_id", key).agg(F.sum(F.col("wa") * F.col("w")).alias("similarity")))
     ranked = top_k_per_group(scores, ["anchor_id"], [F.round("similarity", 6).desc(), F.col(key)], k)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zaisan.operators import documents as doc_ops
 from zaisan.operators import enrich
 from zaisan.operators import news as news_ops
+from zaisan.operators.joins import small_or_shuffled
 from zaisan.operators.ranking import top_k
 from zaisan.plans.common import customers, table
 from zaisan.plans.search import NEWS_QUERIES
@@ -129,6 +130,10 @@ def text_similarity(spark: SparkSession, base: str) -> DataFrame:
 
     The segment side is the summed term weights of the segment's profiles;
     both sides are joined by term, so no pair of customers is ever formed.
+    A segment's profile vocabulary is small (a few words per attribute), so
+    the segment side is broadcast after a size check: every customer row
+    then meets it where it lies, and a (segment, term) key shared by a third
+    of the book is no hot key.
     """
     prof = customer_profile(customers(spark, base))
     mine = enrich.term_weights(prof, ["customer_id"], F.col("profile"))
@@ -136,6 +141,7 @@ def text_similarity(spark: SparkSession, base: str) -> DataFrame:
     seg = with_seg.groupBy("segment", "term").agg(F.sum("w").alias("sw"))
     seg_norm = seg.groupBy("segment").agg(F.sqrt(F.sum(F.col("sw") * F.col("sw"))).alias("sn"))
     seg_unit = seg.join(seg_norm, "segment").select("segment", "term", (F.col("sw") / F.col("sn")).alias("sw"))
+    seg_unit = small_or_shuffled(seg_unit, enrich.MAX_BROADCAST_TERMS)
     dots = (with_seg.join(seg_unit, ["segment", "term"]).groupBy("customer_id")
             .agg(F.sum(F.col("w") * F.col("sw")).alias("s")))
     return prof.select("customer_id", "segment").join(dots, "customer_id", "left").select(
