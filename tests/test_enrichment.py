@@ -138,3 +138,41 @@ def test_text_similarity_in_range(spark):
     rows = enrichment.text_similarity(spark, data_set("odd")).collect()
     assert rows and all(0.0 <= r["similarity"] <= 1.0 for r in rows)
     assert not math.isnan(sum(r["similarity"] for r in rows))
+
+
+def _fund_report(fund: str, month: int, nav: str, assets: str) -> bytes:
+    """A monthly fund report in the landed Markdown layout (figures made up for the test)."""
+    return (f"# {fund} 月次レポート\n\n作成基準日：2026年{month}月末\n\n## 運用概況\n\n"
+            f"当月の基準価額は{nav}円、純資産総額は{assets}億円となりました。"
+            "1ヶ月騰落率は1.0%、1年騰落率は2.0%です。\n").encode("utf-8")
+
+
+def test_fund_report_trend_on_built_files(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    schema = spark.read.parquet(f"{data_set('sf0.001')}/fund_files.parquet").schema
+    when = dt.datetime(2026, 4, 1)
+    files = [
+        ("r/2026/01/t.md", _fund_report("試験・世界株式ファンド", 1, "10,000", "100")),
+        ("r/2026/02/a.md", _fund_report("試験・世界株式ファンド", 2, "10,500", "105")),
+        ("r/2026/02/b.md", _fund_report("試験・世界株式ファンド", 2, "10,600", "110")),  # kept: greater path
+        ("r/2026/04/t.md", _fund_report("試験・世界株式ファンド", 4, "9,975", "99")),    # March is missing
+        ("r/2026/03/u.md", _fund_report("別枠・日本債券オープン", 3, "8,000", "20")),
+        ("r/2026/03/empty.txt", b""),
+    ]
+    rows = [(p, len(c), when, bytearray(c)) for p, c in files]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "fund_files.parquet"))
+    got = {(r["fund_name"], r["report_month"]): r for r in
+           enrichment.fund_report_trend(spark, str(tmp_path)).collect()}
+    fund = "試験・世界株式ファンド"
+    jan, feb, apr = dt.date(2026, 1, 31), dt.date(2026, 2, 28), dt.date(2026, 4, 30)
+    assert set(got) == {(fund, jan), (fund, feb), (fund, apr), ("別枠・日本債券オープン", dt.date(2026, 3, 31))}
+    assert got[(fund, jan)]["previous_month"] is None and got[(fund, jan)]["nav_change"] is None
+    f = got[(fund, feb)]
+    assert (f["relative_path"], f["previous_month"], f["nav_change"]) == ("r/2026/02/b.md", jan, Decimal("600.00"))
+    assert (f["nav_change_pct"], f["net_assets_change"], f["net_assets_change_pct"]) == \
+        (Decimal("6.00"), Decimal(1_000_000_000), Decimal("10.00"))
+    a = got[(fund, apr)]
+    assert (a["previous_month"], a["nav_change"], a["nav_change_pct"]) == (feb, Decimal("-625.00"), Decimal("-5.90"))
+    assert (a["net_assets_change"], a["net_assets_change_pct"]) == (Decimal(-1_100_000_000), Decimal("-10.00"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from zaisan.plans import research
@@ -12,6 +15,7 @@ CASES = [
     (research.important_news, research.IMPORTANT_NEWS_SQL),
     (research.security_news_counts, research.SECURITY_NEWS_COUNTS_SQL),
     (research.holding_alerts, research.HOLDING_ALERTS_SQL),
+    (research.rating_drift, research.RATING_DRIFT_SQL),
 ]
 
 
@@ -26,3 +30,32 @@ def test_important_news_for_one_code(spark):
     base = data_set("sf0.01")
     rows = research.important_news(spark, base, days=400, code="7203").collect()
     assert all(r["rank"] == i + 1 for i, r in enumerate(rows))
+
+
+def test_rating_drift_on_built_reports(spark, tmp_path):
+    schema = spark.read.parquet(f"{data_set('sf0.001')}/analyst_reports.parquet").schema
+    blank = {f.name: None for f in schema.fields}
+
+    def report(rid, code, day, rating, target):
+        return {**blank, "report_id": rid, "security_code": code, "security_name": "N" + code,
+                "publish_date": dt.date(2026, 1, day), "rating": rating,
+                "target_price": None if target is None else Decimal(target)}
+
+    rows = [
+        report("R1", "A", 1, "売り", None),
+        report("R3", "A", 2, "中立", 1000),      # two reports on one day: id decides the order
+        report("R2", "A", 2, "中立", 900),
+        report("R4", "A", 5, None, None),         # an unknown rating breaks both of its pairs
+        report("R5", "A", 9, "買い", 1200),
+        report("R6", "B", 3, "やや買い", 500),
+    ]
+    spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema) \
+        .write.parquet(str(tmp_path / "analyst_reports.parquet"))
+    got = {r["security_code"]: r.asDict() for r in research.rating_drift(spark, str(tmp_path)).collect()}
+    a, b = got["A"], got["B"]
+    assert (a["report_count"], a["first_rating"], a["last_rating"]) == (5, "売り", "買い")
+    assert (a["upgrades"], a["downgrades"], a["unchanged"], a["net_steps"]) == (1, 0, 1, 4)
+    assert (a["first_target_price"], a["last_target_price"]) == (900, 1200)
+    assert a["target_change_pct"] == Decimal("33.33")
+    assert (b["report_count"], b["upgrades"], b["downgrades"], b["unchanged"], b["net_steps"]) == (1, 0, 0, 0, 0)
+    assert b["target_change_pct"] == Decimal("0.00")

@@ -31,6 +31,7 @@ CASES = [
     (wealth.sell_or_borrow, wealth.SELL_OR_BORROW_SQL),
     (wealth.loan_prospects, wealth.LOAN_PROSPECTS_SQL),
     (wealth.latest_ratings, wealth.LATEST_RATINGS_SQL),
+    (wealth.customer_timeline, wealth.CUSTOMER_TIMELINE_SQL),
 ]
 
 

@@ -77,6 +77,24 @@ def importance_ordinal(c: Column | str) -> Column:
     return expr
 
 
+#: Steps of the five-step analyst rating scale, from sell (1) to buy (5).
+RATING_STEPS = {"売り": 1, "やや売り": 2, "中立": 3, "やや買い": 4, "買い": 5}
+
+
+def rating_step(c: Column | str) -> Column:
+    """Map a rating to its step 1..5 (sell .. buy); anything else, NULL included, to NULL."""
+    c = col_of(c)
+    expr = F.lit(None).cast("int")
+    for label, value in RATING_STEPS.items():
+        expr = F.when(c == label, F.lit(value)).otherwise(expr)
+    return expr
+
+
+def sql_rating_step(c: str) -> str:
+    """The DuckDB spelling of :func:`rating_step`."""
+    return "CASE " + " ".join(f"WHEN {c} = '{k}' THEN {v}" for k, v in RATING_STEPS.items()) + " END"
+
+
 def sql_ratio_half_up(num: str, den: str, digits: int, precision: int = 38) -> str:
     """The DuckDB spelling of :func:`ratio_half_up`, for reference queries."""
     scale = 10 ** digits

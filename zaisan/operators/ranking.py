@@ -9,6 +9,13 @@
   A window over a single or a hot key would stream that whole group through
   one task, so they sort by range instead (a hot key is spread over several
   range partitions), count rows per partition, and add each partition's offset.
+
+The range-partitioned rows are read twice (once to count, once to number),
+and each read of a range shuffle samples its own bounds; when the input comes
+out of another shuffle its row order differs between reads, so the bounds and
+the partition counts would not match.  The partitioned rows are therefore
+checkpointed once to the session's checkpoint folder and both reads use that
+copy, which also cuts the lineage if an executor is lost.
 """
 
 from __future__ import annotations
@@ -18,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from zaisan.session import checkpoint_root
+
 OrderSpec = Sequence[Column]
 
 
@@ -42,6 +51,12 @@ def _partition_count(df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder and read back."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def global_row_number(df: DataFrame, order: OrderSpec, name: str,
                       partitions: int | None = None) -> DataFrame:
     """Number all rows 1..n in ``order`` without funnelling them into one task.
@@ -56,6 +71,7 @@ def global_row_number(df: DataFrame, order: OrderSpec, name: str,
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    ranged = _materialized(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition: a bounded table, safe to broadcast.
@@ -91,8 +107,8 @@ def running_max_before(df: DataFrame, order: OrderSpec, value: str, name: str,
     partition, broadcast) are folded in.  ``order`` must end in a unique key.
     """
     n = partitions or _partition_count(df)
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = _materialized(df.repartitionByRange(n, *order)
+                           .withColumn("_pid", F.spark_partition_id()))
     local = F.max(value).over(Window.partitionBy("_pid").orderBy(*order)
                               .rowsBetween(Window.unboundedPreceding, -1))
     with_local = ranged.withColumn("_local", local)

@@ -659,3 +659,62 @@ SELECT r.security_code, r.report_id, r.publish_date, r.rating, r.previous_rating
        r.target_price, r.upside_pct, h.holder_count
 FROM h JOIN r USING (security_code)
 """
+
+
+# ---------------------------------------------------------------------------
+# Customer timeline
+
+#: Kind of each timeline entry, by the table it comes from.
+TIMELINE_KINDS = ("contact", "life_event", "transaction")
+
+
+def customer_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Trades, planned life events and the last contact of every customer as one dated timeline.
+
+    Each entry keeps its date, kind, type, a short detail (security, event
+    detail or manager), the amount and the id of its source row; ``seq``
+    numbers a customer's entries by date (undated life events last), then
+    kind and source id.  Re-sent trade copies count once.  Trades are the
+    bulk and are skewed towards some customers, so the numbering is the
+    range-partitioned one: a customer with a third of all trades is still
+    spread over tasks.
+    """
+    trades = (table(spark, base, "fact_transaction").dropDuplicates(["transaction_id"])
+              .select("customer_id", F.col("transaction_date").alias("event_date"),
+                      F.lit("transaction").alias("kind"), F.col("transaction_type").alias("event_type"),
+                      F.col("security_name").alias("detail"), F.lit(None).cast("string").alias("status"),
+                      F.col("net_amount").alias("amount"), F.col("transaction_id").alias("source_id")))
+    events = table(spark, base, "dim_life_event").select(
+        "customer_id", F.col("expected_date").alias("event_date"), F.lit("life_event").alias("kind"),
+        "event_type", F.col("event_detail").alias("detail"), trim_blanks("status").alias("status"),
+        F.col("estimated_amount").alias("amount"), F.col("event_id").alias("source_id"))
+    contacts = customers(spark, base).filter(F.col("last_contact_date").isNotNull()).select(
+        "customer_id", F.col("last_contact_date").alias("event_date"), F.lit("contact").alias("kind"),
+        F.lit("last_contact").alias("event_type"), F.col("rm_name").alias("detail"),
+        F.lit(None).cast("string").alias("status"), F.lit(None).cast("decimal(18,0)").alias("amount"),
+        F.col("customer_id").alias("source_id"))
+    entries = trades.unionByName(events).unionByName(contacts)
+    numbered = row_number_within(entries, ["customer_id"],
+                                 [F.col("event_date").asc_nulls_last(), F.col("kind"), F.col("source_id")], "seq")
+    return numbered.select("customer_id", "seq", "event_date", "kind", "event_type", "detail", "status",
+                           "amount", "source_id")
+
+
+CUSTOMER_TIMELINE_SQL = f"""
+WITH e AS (
+  SELECT customer_id, transaction_date AS event_date, 'transaction' AS kind, transaction_type AS event_type,
+         security_name AS detail, CAST(NULL AS VARCHAR) AS status, net_amount AS amount, transaction_id AS source_id
+  FROM (SELECT DISTINCT * FROM fact_transaction)
+  UNION ALL
+  SELECT customer_id, expected_date, 'life_event', event_type, event_detail,
+         regexp_replace(status, '^[\\s　]+|[\\s　]+$', '', 'g'), estimated_amount, event_id
+  FROM dim_life_event
+  UNION ALL
+  SELECT customer_id, last_contact_date, 'contact', 'last_contact', rm_name, NULL, NULL, customer_id
+  FROM ({LATEST_CUSTOMER_SQL}) WHERE last_contact_date IS NOT NULL)
+SELECT customer_id,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY event_date ASC NULLS LAST, kind, source_id)
+            AS INTEGER) AS seq,
+       event_date, kind, event_type, detail, status, amount, source_id
+FROM e
+"""
