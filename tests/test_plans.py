@@ -47,7 +47,8 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_global_numbering_does_not_use_a_single_partition_window(spark):
     plan = plan_of(wealth.urgent_life_events(spark, data_set("sf0.001")))
-    assert "rangepartitioning" in plan.lower()
+    # The range-partitioned rows are checkpointed once and read back here.
+    assert "ExistingRDD" in plan
     lines = plan.splitlines()
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # Only the per-partition row counts (one row per range partition) may meet

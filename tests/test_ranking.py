@@ -38,3 +38,25 @@ def test_global_row_number_after_a_shuffle_is_a_permutation_in_order(spark):
     by_n = sorted(got, key=lambda r: r["n"])
     assert [r["n"] for r in by_n] == list(range(1, len(rows) + 1))
     assert [(r["day"], r["id"]) for r in by_n] == sorted((d, i) for i, _, d in rows)
+
+
+def test_a_hot_group_is_numbered_in_several_partitions(spark):
+    # Test-sized tables would be broadcast or coalesced into one partition;
+    # turned off, the joins run as the shuffles they are on large tables.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df, rows = _shuffled_rows(spark)
+        numbered = row_number_within(df, ["grp"], [F.col("day"), F.col("id")], "n", partitions=6)
+        hot = numbered.filter(F.col("grp") == "hot").select(F.spark_partition_id().alias("p"))
+        assert hot.distinct().count() >= 2
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -57,13 +57,8 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def global_row_number(df: DataFrame, order: OrderSpec, name: str,
-                      partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in ``order`` without funnelling them into one task.
-
-    ``order`` must end in a unique key so that the numbering is deterministic
-    and a recomputed partition gets the same numbers.
-    """
+def _numbered(df: DataFrame, order: OrderSpec, name: str, partitions: int | None) -> DataFrame:
+    """Rows numbered 1..n in ``order``, keeping the range partition id ``_pid``."""
     n = partitions or _partition_count(df)
     # A fixed partition count keeps adaptive execution from coalescing this
     # shuffle differently for the two reads below.
@@ -78,7 +73,17 @@ def global_row_number(df: DataFrame, order: OrderSpec, name: str,
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     numbered = ranged.join(F.broadcast(offsets), "_pid")
     return (numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1))
-            .drop("_pid", "_local", "_offset"))
+            .drop("_local", "_offset"))
+
+
+def global_row_number(df: DataFrame, order: OrderSpec, name: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order`` without funnelling them into one task.
+
+    ``order`` must end in a unique key so that the numbering is deterministic
+    and a recomputed partition gets the same numbers.
+    """
+    return _numbered(df, order, name, partitions).drop("_pid")
 
 
 def row_number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, name: str,
@@ -86,15 +91,26 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, nam
     """``row_number() OVER (PARTITION BY group ORDER BY order)`` for hot groups.
 
     Rows are numbered globally by ``(group, order)``; a row's number within its
-    group is its global number minus the group's first number, plus one.
+    group is its global number minus the group's first number, plus one.  The
+    first numbers are taken per range partition and group, folded to one per
+    group, and joined back on (partition, group): a hot group spans several
+    range partitions, so no step sends all of its rows to one task.
     """
     group_order = [F.col(g).asc_nulls_first() for g in group]
-    numbered = global_row_number(df, group_order + list(order), "_g", partitions)
-    firsts = numbered.groupBy(*group).agg(F.min("_g").alias("_first"))
-    joined = numbered.join(firsts, [numbered[g].eqNullSafe(firsts[g]) for g in group])
-    joined = joined.select(numbered["*"], firsts["_first"])
+    numbered = _numbered(df, group_order + list(order), "_g", partitions)
+    keys = [f"_k{i}" for i in range(len(group))]
+    local = numbered.groupBy("_pid", *group).agg(F.min("_g").alias("_local_first")) \
+        .select(F.col("_pid").alias("_span_pid"), *[F.col(g).alias(k) for g, k in zip(group, keys)],
+                "_local_first")
+    folded = [f"_f{i}" for i in range(len(group))]
+    firsts = local.groupBy(*keys).agg(F.min("_local_first").alias("_first")) \
+        .select(*[F.col(k).alias(f) for k, f in zip(keys, folded)], "_first")
+    spans = local.join(firsts, [F.col(k).eqNullSafe(F.col(f)) for k, f in zip(keys, folded)]) \
+        .select("_span_pid", *keys, "_first")
+    cond = [F.col("_pid") == F.col("_span_pid")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)]
+    joined = numbered.join(spans, cond).drop("_span_pid", *keys)
     return (joined.withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
-            .drop("_g", "_first"))
+            .drop("_g", "_first", "_pid"))
 
 
 def running_max_before(df: DataFrame, order: OrderSpec, value: str, name: str,
