@@ -15,8 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job assumes: UTC session clock, adaptive execution with
-#: skew-join splitting and partition coalescing, Arrow for pandas exchange.
+#: skew-join splitting and partition coalescing, Arrow for pandas exchange,
+#: and removal of a run's own checkpointed copies (row numbering writes one per
+#: call) once nothing refers to them, so a long-running stream does not pile
+#: them up.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
