@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from zaisan.operators.ranking import global_row_number, row_number_within
+from zaisan.operators.ranking import global_row_number, row_number_within, running_max_before
 
 
 def _shuffled_rows(spark, n: int = 4000, seed: int = 7):
@@ -60,3 +60,13 @@ def test_a_hot_group_is_numbered_in_several_partitions(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_running_max_before_after_a_shuffle_equals_a_plain_loop(spark):
+    df, rows = _shuffled_rows(spark)
+    got = {r["id"]: r["m"] for r in running_max_before(df, [F.col("id")], "day", "m", partitions=5).collect()}
+    expected, best = {}, None
+    for i, _, d in sorted(rows):
+        expected[i] = best
+        best = d if best is None else max(best, d)
+    assert got == expected
