@@ -25,6 +25,8 @@ WINDOW = 24
 #: Both dictionaries end with this phrase and every window starts with it, so that
 #: a window is always stored in compressed form and a single match already shows.
 CARRIER = b"<window text follows>"
+MATCH = 6  # the shortest match in bytes
+RATIO = 15  # how many times more common a word must be in its class
 MOST = 40  # differences beyond this many bytes count as this many
 PUNCTUATION = string.punctuation.encode()
 
@@ -61,19 +63,29 @@ def contexts(lines: list[bytes]) -> dict[bytes, int]:
     return {w: min(n, len(seen[w])) for w, n in texts.items()}
 
 
-def distinctive(own: dict[bytes, int], other: dict[bytes, int], sizes: tuple[int, int], most: int = 4096) -> bytes:
-    """The words significantly more common in one class, the most common last, as dictionary content."""
-    n, m = sizes
-    found = []
-    for word, a in own.items():
-        b = other.get(word, 0)
-        if a < 3 or len(word) < 4 or a * m < 5 * (b + 0.5) * n:
+def distinctive(own: list[bytes], other: list[bytes], most: int = 4096) -> bytes:
+    """The words significantly more common in ``own`` texts, the most common last, as dictionary content.
+
+    A dictionary also matches parts of a word, so most parts it could match must
+    be rare in the ``other`` texts too.
+    """
+    n, m = len(own), len(other)
+    ours, theirs, found = contexts(own), contexts(other), {}
+    for word, a in ours.items():
+        b = theirs.get(word, 0)
+        if a < 3 or len(word) < 4 or a * m < RATIO * (b + 0.5) * n:
             continue
         mean = (a + b) / (n + m)
         gain = 2 * (a * np.log(a / n / mean) + (b * np.log(b / m / mean) if b else 0))
         if gain > 25:
-            found.append((a, word))
-    content = b" ".join(w for _, w in sorted(found))
+            found[word] = a
+    parts = {w: {p[i:i + MATCH] for i in range(len(p) - MATCH + 1)} for w in found for p in [b" " + w + b" "]}
+    wanted, elsewhere = set().union(*parts.values()), Counter()
+    for line in other if wanted else []:
+        elsewhere.update(wanted.intersection(line[i:i + MATCH] for i in range(len(line) - MATCH + 1)))
+    kept = sorted((a, w) for w, a in found.items()
+                  if a * m >= RATIO * (np.median([elsewhere[p] for p in parts[w]]) + 0.5) * n)
+    content = b" ".join(w for _, w in kept)
     return b" " + content[-most:] + b" " if content else b""
 
 
@@ -92,7 +104,7 @@ class ToxicityModel:
         for content in self.contents:
             words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             rules = zstandard.ZstdCompressionParameters.from_level(
-                3, source_size=2 * WINDOW, dict_size=len(content), min_match=6, write_content_size=False, write_dict_id=False)
+                3, source_size=2 * WINDOW, dict_size=len(content), min_match=MATCH, write_content_size=False, write_dict_id=False)
             words.precompute_compress(compression_params=rules)
             self.by.append(zstandard.ZstdCompressor(dict_data=words, compression_params=rules).compress)
 
@@ -115,10 +127,12 @@ class ToxicityModel:
 
     def calibrate(self, counts: np.ndarray, labels: np.ndarray) -> None:
         """Fits the weight of each difference and the curve from evidence to score."""
-        rates = [(counts[labels == k].sum(0) + 0.5) / (counts[labels == k].sum() + MOST) for k in (1, 0)]
-        weights = np.log(rates[0] / rates[1])
+        seen = [counts[labels == k].sum(0) for k in (1, 0)]
+        both, share = seen[0] + seen[1], seen[0].sum() / counts.sum()
+        # Five more windows as expected by chance keep rare differences from saying much.
+        weights = np.log((seen[0] + 5) / (both * share + 5)) - np.log((seen[1] + 5) / (both * (1 - share) + 5))
         weights[:MOST + 1] = 0  # what compresses no better says nothing for toxicity
-        self.weights = np.maximum.accumulate(np.where(counts.sum(0) > 0, np.maximum(weights, 0), 0))
+        self.weights = np.maximum.accumulate(np.maximum(weights, 0))
         x, curve = self._evidence(counts), np.zeros(3)
         for _ in range(30):  # Newton's method for a lightly bound logistic regression
             p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
@@ -151,8 +165,7 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     def build(use: np.ndarray) -> ToxicityModel:
         parts = [[lines[i] for i in np.flatnonzero(use & (labels == k))] for k in (1, 0)]
-        seen, sizes = [contexts(p) for p in parts], [max(1, len(p)) for p in parts]
-        return ToxicityModel(distinctive(*seen, tuple(sizes)), distinctive(*seen[::-1], tuple(sizes[::-1])))
+        return ToxicityModel(distinctive(*parts), distinctive(*parts[::-1]))
 
     model = build(np.ones(len(lines), bool))
     if len(set(labels)) == 2:
