@@ -9,6 +9,7 @@ that grows with the logarithm of the text's length.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
@@ -116,3 +117,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, id_col, text_col, [
         StructField("lang_pred", StringType()), StructField("score", DoubleType())], lambda: shared.value.predict)
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The documents in one of the learned languages, with all their columns; null and letterless texts go."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.predict(t)[0] != UNKNOWN for t in texts], dtype=bool)
+
+    return docs.where(known(F.col(text_col)))

@@ -46,19 +46,18 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most
         F.col("cap").cast("double"), F.coalesce(F.col("level") * F.col("weight"), F.lit(0.0))).alias("target"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """How many words the mix takes from each document.
+def place_column(id_col: str):
+    """The fixed random place of a document within its source."""
+    return F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 64 - BITS)
 
-    Returns ``(doc_id, size, source_size, target, taken)``: a document is taken
-    whole, ``taken / size`` times, at most ``most`` times.  A source's sum of
-    ``taken`` misses its target by less than one document, and mostly by a few words.  A null source is
-    a source of its own; null and blank texts have size 0 and take 0; rows with
-    equal ids are taken or left together; reruns choose the same documents.
+
+def plan_mix(sized: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+    """What each source gives: ``(of, source_size, target, copies, threshold, closing)``.
+
+    ``sized`` has ``source``, ``size`` and ``place`` of every document.  All
+    documents are taken ``copies`` times, those below the threshold and the one
+    at ``closing`` once more.
     """
-    sized = written(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), size_column(text_col).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("mix")), 64 - BITS).alias("place")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     # Whole copies of everything first; `left` is the budget for one more copy of some.
     budget = targets.withColumn("copies", F.floor(
@@ -68,12 +67,48 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     budget = written(budget, "budget")
     for level in range(1, BITS // STEP + 1):
         budget = written(_refine(sized, budget, BITS - level * STEP), "budget")
-    budget = _closing(sized, budget)
-    own = budget.select(F.col("source").alias("of"), "source_size", "target", "copies", "threshold", "closing")
-    more = (F.col("place") < F.col("threshold")) | (F.col("place") == F.coalesce("closing", F.lit(-1)))
-    times = F.col("copies") + F.when(more, 1).otherwise(0)
-    return sized.join(own, F.col("source").eqNullSafe(F.col("of"))).select(
-        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * times).cast("long").alias("taken"))
+    return _closing(sized, budget).select(
+        F.col("source").alias("of"), "source_size", "target", "copies", "threshold", "closing")
+
+
+def times_column(place: str = "place", plan: str = ""):
+    """How many times a document is taken, given its place and the columns of its source's plan."""
+    more = (F.col(place) < F.col(plan + "threshold")) | (F.col(place) == F.coalesce(plan + "closing", F.lit(-1)))
+    return (F.col(plan + "copies") + F.when(more, 1).otherwise(0)).cast("int")
+
+
+def sizes_of(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """Size, source and place of every document, stored once for all passes."""
+    return written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                               size_column(text_col).alias("size"), place_column(id_col).alias("place")), "sizes")
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+    """How many words the mix takes from each document.
+
+    Returns ``(doc_id, size, source_size, target, taken)``: a document is taken
+    whole, ``taken / size`` times, at most ``most`` times.  A source's sum of
+    ``taken`` misses its target by less than one document, and mostly by a few
+    words.  A null source is a source of its own; null and blank texts have size 0
+    and take 0; rows with equal ids are taken or left together; reruns choose the
+    same documents.
+    """
+    sized = sizes_of(docs, id_col, text_col, source_col)
+    plan = plan_mix(sized, weights, most)
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * times_column()).cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
+    """The mix itself: every document as many times as ``mix_sources`` takes it, with all its columns."""
+    plan = plan_mix(sizes_of(docs, id_col, text_col, source_col), weights, most)
+    plan = plan.select(F.struct(*plan.columns).alias("_plan"))
+    return docs.withColumn("_place", place_column(id_col)) \
+        .join(plan, F.col(source_col).eqNullSafe(F.col("_plan.of"))) \
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times_column("_place", "_plan.")))) \
+        .select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def _refine(sized: DataFrame, budget: DataFrame, shift: int) -> DataFrame:

@@ -122,3 +122,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(classes, "print", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("component")).alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id, with all its columns."""
+    found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
+    copies = written(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col)).distinct(), "copies")
+    return docs.join(copies, id_col, "left_anti")

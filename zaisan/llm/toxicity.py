@@ -14,6 +14,7 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -191,3 +192,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, id_col, text_col, [StructField("score", DoubleType())],
                      lambda: lambda text: (shared.value.score(text),))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns; null texts stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def accepted(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(t) < threshold for t in texts], dtype=bool)
+
+    return docs.where(accepted(F.col(text_col)))
