@@ -23,11 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zaisan.llm.bpe import INFORMATION_SEPARATORS, LONGEST_CACHED, MOST_CACHED, WORDS, shared_encoder
+from zaisan.llm.bpe import INFORMATION_SEPARATORS, LONGEST_CACHED, WORDS, shared_encoder
 from zaisan.llm.storage import shared_path, written
 
 #: Sequences in a record batch: what a writer buffers and a reader maps at once.
 BATCH = 64
+#: Chunks of text in a worker's cache, about 200 bytes each.
+MOST_CACHED = 1_000_000
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -59,11 +61,13 @@ class LibraryEncoder:
                  for t in texts]
         if len(self.chunks) > MOST_CACHED:
             self.chunks.clear()
-        new = list({c for p in parts for c in p if c not in self.chunks})
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
         known = self.chunks
-        known.update((c, np.array(e.ids, self.width).tobytes()) for c, e in zip(new, found))
-        out = [np.frombuffer(b"".join(map(known.__getitem__, p)), self.width) for p in parts]
+        found = [list(map(known.get, p)) for p in parts]
+        new = list({c for p, f in zip(parts, found) if None in f for c, ids in zip(p, f) if ids is None})
+        known.update((c, np.array(e.ids, self.width).tobytes())
+                     for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        out = [np.frombuffer(b"".join(map(known.__getitem__, p) if None in f else f), self.width)
+               for p, f in zip(parts, found)]
         for c in new:
             if len(c) > LONGEST_CACHED:
                 del known[c]
