@@ -32,8 +32,9 @@ def _cross_validated(spark, arts, label_col, fit_predict):
     return hits / total, predicted
 
 
-def test_sentiment_quality_bar(spark):
-    arts = enrich.sentiment_labels(_articles(spark, "sf0.1"))
+@pytest.mark.parametrize("dataset", ["sf0.01", "sf0.1", "odd"])
+def test_sentiment_quality_bar(spark, dataset):
+    arts = enrich.sentiment_labels(_articles(spark, dataset))
 
     def fit_predict(train, test):
         model = enrich.train_classifier(train, enrich.article_text(), "_stored")

@@ -104,3 +104,8 @@ def sql_ratio_half_up(num: str, den: str, digits: int, precision: int = 38) -> s
     signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
     return (f"(CASE WHEN {d} <> 0 THEN CAST(CAST({signed} AS DOUBLE) / {scale} "
             f"AS DECIMAL({precision},{digits})) END)")
+
+
+def utc_day(instant: str) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(instant)) / 86400).cast("int"))

@@ -1,8 +1,8 @@
 """The customer book: one current row per customer.
 
 ``dim_customer`` holds versions of a customer; the current one has the
-greatest ``updated_at``.  Choosing it is an aggregation (``max_by`` over a
-struct of the row), so Spark combines versions map-side before the shuffle and
+greatest ``updated_at``.  Choosing it is an aggregation (``max_by`` of each
+column), so Spark combines versions map-side before the shuffle and
 a customer with many versions never gathers them in one place.
 """
 
@@ -21,14 +21,11 @@ def latest_rows(df: DataFrame, key: str, order: str, count_as: str | None = None
     With ``count_as`` the number of rows seen per key is added.
     """
     others = [c for c in df.columns if c != key]
-    aggs = [F.max_by(F.struct(*others), F.col(order)).alias("_row")]
+    # One aggregate per column, so a query reads only the columns it uses.
+    aggs = [F.max(c).alias(c) if c == order else F.max_by(c, order).alias(c) for c in others]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_row.{c}").alias(c) for c in others]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols)
+    return df.groupBy(key).agg(*aggs)
 
 
 def latest_customers(customers: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ error beside the answer.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -42,8 +43,12 @@ from zaisan.operators.ranking import top_k_per_group
 FEATURES = 1 << 18
 
 
-def classifier_pipeline(label_col: str, num_features: int = FEATURES, smoothing: float = 1.0) -> Pipeline:
-    """Term counts hashed into ``num_features`` columns, then multinomial naive Bayes."""
+def classifier_pipeline(label_col: str, num_features: int = FEATURES, smoothing: float = 0.05) -> Pipeline:
+    """Term counts hashed into ``num_features`` columns, then multinomial naive Bayes.
+
+    A label's terms are few beside ``num_features``; a larger smoothing would
+    drown the labels with few rows.
+    """
     return Pipeline(stages=[
         StringIndexer(inputCol=label_col, outputCol="_label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="_terms", outputCol="_features", numFeatures=num_features),
@@ -107,9 +112,9 @@ def label_topics(news: DataFrame) -> DataFrame:
     """``(news_id, predicted_category)`` for every article, learned from stored categories.
 
     The model is checked on a held-out fifth of the labelled articles first.
-    If it does not beat always answering the most common category there, the
-    text carries no usable signal and every article gets that category (the
-    prior), which is the better guess.
+    Unless it beats always answering the most common category there by three
+    standard deviations, the text carries no usable signal and every article
+    gets that category (the prior), which is the better guess.
     """
     labelled = news.filter(F.col("category").isNotNull())
     held = _holdout(labelled, "news_id")
@@ -122,7 +127,7 @@ def label_topics(news: DataFrame) -> DataFrame:
     scored = predict(model, check, article_text(), "p").agg(
         F.count_if(F.col("p") == F.col("category")).alias("hit"),
         F.count_if(F.col("category") == F.lit(majority)).alias("base")).first()
-    if scored["hit"] <= scored["base"]:
+    if scored["hit"] - scored["base"] <= 3 * (scored["hit"] + scored["base"]) ** 0.5:
         return news.select("news_id", F.lit(majority).alias("predicted_category"))
     model = train_classifier(labelled, article_text(), "category")
     return predict(model, news, article_text(), "predicted_category").select("news_id", "predicted_category")
@@ -369,39 +374,44 @@ def hashed_embedding(df: DataFrame, key: str, text: Column, dim: int = 256) -> D
     return unit.select(key, vector_to_array("_u", "float32").alias("vector"))
 
 
-#: Most query vectors shipped to every task in one search.
-MAX_QUERY_VECTORS = 10_000
+#: Query vectors sent to every task at a time.
+QUERY_BLOCK = 10_000
 
 
 def vector_search(docs: DataFrame, queries: DataFrame, key: str, k: int) -> DataFrame:
-    """Top ``k`` documents per query by cosine of unit vectors.
+    """Top ``k`` documents per query by cosine of unit vectors, ties by ``key``.
 
-    The query matrix (bounded by :data:`MAX_QUERY_VECTORS`) goes to every
-    task; each task keeps only its own best ``k`` per query, so the shuffle
-    carries ``k`` rows per query and task, never all pairs.
+    Queries are processed in blocks of about :data:`QUERY_BLOCK`, whose matrix
+    goes to every task; each task keeps only its own best ``k`` per query, so
+    the shuffle carries ``k`` rows per query and task, never all pairs.
     """
-    q = queries.select("query_id", "vector").limit(MAX_QUERY_VECTORS + 1).collect()
-    if len(q) > MAX_QUERY_VECTORS:
-        raise ValueError(f"at most {MAX_QUERY_VECTORS} query vectors per search")
-    ids = [r["query_id"] for r in q]
-    mat = np.array([r["vector"] for r in q], dtype=np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((ids, mat))
+    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
+    parts = [_best_per_task(docs, queries.where(block == n), key, k) for n in range(blocks)]
+    return top_k_per_group(reduce(DataFrame.unionByName, parts), ["query_id"], [F.col("_rounded").desc(), F.col(key)], k) \
+        .select("query_id", "rank", key, "score")
+
+
+def _best_per_task(docs: DataFrame, queries: DataFrame, key: str, k: int) -> DataFrame:
+    rows = queries.select("query_id", "vector").collect()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        ([r["query_id"] for r in rows], np.array([r["vector"] for r in rows], dtype=np.float32)))
 
     def local_best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         qids, qm = shared.value
         for batch in batches:
-            if batch.empty or len(qids) == 0:
+            if batch.empty or not qids:
                 continue
-            dm = np.stack(batch["vector"].to_numpy()).astype(np.float32)
-            scores = dm @ qm.T
+            scores = np.stack(batch["vector"].to_numpy()).astype(np.float32) @ qm.T
+            rounded, names = np.round(scores.astype(np.float64), 6), batch[key].to_numpy()
             out = []
-            take = min(k, len(batch))
             for j, qid in enumerate(qids):
-                top = np.argpartition(-scores[:, j], take - 1)[:take]
-                for i in top:
-                    out.append((qid, batch[key].iloc[i], float(scores[i, j])))
-            yield pd.DataFrame(out, columns=["query_id", key, "score"])
-
-    partial = docs.select(key, "vector").mapInPandas(local_best, f"query_id string, {key} string, score double")
-    return top_k_per_group(partial, ["query_id"], [F.round("score", 6).desc(), F.col(key)], k) \
-        .select("query_id", "rank", key, "score")
+                column = rounded[:, j]
+                least = np.partition(column, -k)[-k] if len(column) > k else -np.inf
+                near = np.flatnonzero(column >= least)  # with all ties at the cut
+                best = sorted(near, key=lambda i: (-column[i], names[i]))[:k]
+                out += [(qid, names[i], float(scores[i, j]), column[i]) for i in best]
+            yield pd.DataFrame(out, columns=["query_id", key, "score", "_rounded"])
+
+    return docs.select(key, "vector").mapInPandas(
+        local_best, f"query_id string, {key} string, score double, _rounded double")

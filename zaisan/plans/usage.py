@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zaisan.functions.columns import ratio_half_up, sql_ratio_half_up
+from zaisan.functions.columns import ratio_half_up, sql_ratio_half_up, utc_day
 from zaisan.functions.text import nfkc, normalized
 from zaisan.operators import usage as usage_ops
 from zaisan.operators.ranking import top_k, top_k_per_group
@@ -29,7 +29,7 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _as_of_lit(as_of: dt.datetime):
-    return F.to_utc_timestamp(F.lit(as_of), "UTC")
+    return F.timestamp_seconds(F.lit(int(as_of.replace(tzinfo=dt.timezone.utc).timestamp())))
 
 
 # ---------------------------------------------------------------------------
@@ -43,7 +43,7 @@ def clean_usage_log(log: DataFrame) -> DataFrame:
     """One typed row per request, with fields read from the metadata JSON."""
     parsed = usage_ops.with_metadata(usage_ops.distinct_requests(log))
     return parsed.select(
-        "request_id", F.to_date("start_time").alias("day"), "surface", "user_name",
+        "request_id", utc_day("start_time").alias("day"), "surface", "user_name",
         F.lower("agent_name").alias("agent_name"), "role_name", "tokens", "token_credits",
         usage_ops.duration_ms().alias("duration_ms"), F.size("tools").cast("int").alias("tool_count"),
         "feedback_positive", "json_ok", "metadata")
@@ -58,13 +58,23 @@ def write_usage_log(log: DataFrame, out_dir: str) -> DataFrame:
     clean = clean_usage_log(log)
     (clean.select(*LOG_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{out_dir}/requests"))
-    (clean.filter(~F.col("json_ok")).select("request_id", "day", "metadata",
-                                            F.lit("metadata is not valid JSON").alias("reason"))
+    # A marker row per loaded day replaces what the day had in quarantine before.
+    bad = clean.filter(~F.col("json_ok")).select("request_id", "day", "metadata",
+                                                 F.lit("metadata is not valid JSON").alias("reason"))
+    days = clean.select(F.lit(None).cast("string").alias("request_id"), "day", F.lit(None).cast("string").alias("metadata"),
+                        F.lit("day loaded").alias("reason")).distinct()
+    (bad.unionByName(days)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{out_dir}/quarantine"))
     return read_usage_log(log.sparkSession, out_dir)
 
 
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows of the log that could not be parsed, as of each day's last load."""
+    return spark.read.schema("request_id string, metadata string, reason string, day date") \
+        .parquet(f"{out_dir}/quarantine").where("request_id is not null")
+
+
 def read_usage_log(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ("request_id string, surface string, user_name string, agent_name string, role_name string, "
               "tokens bigint, token_credits decimal(18,9), duration_ms bigint, tool_count int, "
@@ -98,10 +108,12 @@ def request_history(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF,
                     agent: str = "wealth_assistant", k: int = 50) -> DataFrame:
     """The ``k`` latest requests of the past ``days`` per surface for one agent, in Tokyo time."""
     start = _as_of_lit(as_of) - F.expr(f"INTERVAL {days} DAYS")
-    reqs = _requests(spark, base).filter((F.col("start_time") >= start)
-                                         & (F.lower("agent_name") == agent.lower()))
+    # Copies are equal, so the filter can go first and reach the scan.
+    recent = table(spark, base, "agent_usage").filter((F.col("start_time") >= start)
+                                                      & (F.lower("agent_name") == agent.lower()))
+    reqs = usage_ops.with_metadata(usage_ops.distinct_requests(recent))
     best = top_k_per_group(reqs, ["surface"], [F.col("start_time").desc(), F.col("request_id").desc()], k)
-    tokyo = F.date_format(F.from_utc_timestamp("start_time", "Asia/Tokyo"), "yyyy-MM-dd HH:mm:ss")
+    tokyo = F.date_format(F.convert_timezone(None, F.lit("Asia/Tokyo"), "start_time"), "yyyy-MM-dd HH:mm:ss")
     return best.select("surface", "rank", "request_id", tokyo.alias("start_tokyo"),
                        (F.unix_seconds("end_time") - F.unix_seconds("start_time")).alias("response_sec"),
                        "user_name", "tokens", F.round("token_credits", 6).cast("decimal(18,6)").alias("credits"),
@@ -135,9 +147,9 @@ def usage_totals(reqs: DataFrame, keys: list) -> DataFrame:
 def daily_usage(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF, days: int = 30) -> DataFrame:
     """Requests, tokens, credits and mean latency per UTC day, user and agent over ``days``."""
     start = _as_of_lit(as_of) - F.expr(f"INTERVAL {days} DAYS")
-    reqs = (usage_ops.distinct_requests(table(spark, base, "agent_usage"))
-            .filter(F.col("start_time") >= start)
-            .withColumn("day", F.to_date("start_time"))
+    recent = table(spark, base, "agent_usage").filter(F.col("start_time") >= start)
+    reqs = (usage_ops.distinct_requests(recent)
+            .withColumn("day", utc_day("start_time"))
             .withColumn("agent_name", F.lower("agent_name")))
     return usage_totals(reqs, ["day", "user_name", "agent_name"]).select(
         "day", "user_name", "agent_name", "request_count", "total_tokens", "total_credits", "avg_latency_ms")
@@ -220,7 +232,7 @@ def tool_latency_quantiles(spark: SparkSession, base: str, accuracy: int = 10_00
     ``percentile_approx`` keeps a mergeable sketch per group, so the work is
     a partial aggregation; its rank error is at most ``calls / accuracy``.
     """
-    calls = usage_ops.tool_calls(_requests(spark, base)).withColumn("day", F.to_date("start_time"))
+    calls = usage_ops.tool_calls(_requests(spark, base)).withColumn("day", utc_day("start_time"))
     agg = calls.groupBy("tool", "day").agg(
         F.count(F.lit(1)).alias("calls"),
         F.percentile_approx("latency_ms", [0.5, 0.95], accuracy).alias("_q"))

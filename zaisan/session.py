@@ -51,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         # Only a local session without the setting gets a folder of its own.
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         configured = tempfile.mkdtemp(prefix="zaisan-ckpt-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from zaisan.operators.customers import latest_rows
 from zaisan.operators.search import term_frequencies
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    articles = batch.dropDuplicates(["news_id"]).select("news_id", "content")
+    # Of several versions in one batch, the one that arrived last counts.
+    arrived = batch.select("news_id", "content", F.monotonically_increasing_id().alias("_arrival"))
+    articles = latest_rows(arrived, "news_id", "_arrival").select("news_id", "content")
     part = f"batch={batch_id}"
     term_frequencies(articles, ["news_id"], "content").write.mode("overwrite").parquet(
         f"{out_dir}/postings/{part}")
