@@ -152,7 +152,7 @@ def test_fund_report_trend_on_built_files(spark, tmp_path):
     import datetime as dt
     from decimal import Decimal
 
-    schema = spark.read.parquet(f"{data_set('sf0.001')}/fund_files.parquet").schema
+    schema = spark.read.parquet(f"{data_set('sf0.001')}/fund_report_series.parquet").schema
     when = dt.datetime(2026, 4, 1)
     files = [
         ("r/2026/01/t.md", _fund_report("試験・世界株式ファンド", 1, "10,000", "100")),
@@ -163,7 +163,7 @@ def test_fund_report_trend_on_built_files(spark, tmp_path):
         ("r/2026/03/empty.txt", b""),
     ]
     rows = [(p, len(c), when, bytearray(c)) for p, c in files]
-    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "fund_files.parquet"))
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "fund_report_series.parquet"))
     got = {(r["fund_name"], r["report_month"]): r for r in
            enrichment.fund_report_trend(spark, str(tmp_path)).collect()}
     fund = "試験・世界株式ファンド"

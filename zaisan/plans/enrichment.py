@@ -58,9 +58,9 @@ def extract_risks(spark: SparkSession, base: str) -> DataFrame:
     return enrich.extract_risks(table(spark, base, "analyst_reports"))
 
 
-def extract_fund_report_fields(spark: SparkSession, base: str) -> DataFrame:
+def extract_fund_report_fields(spark: SparkSession, base: str, files: str = "fund_files") -> DataFrame:
     """Fund name, report date, unit price, net assets, returns and top holdings of each fund report."""
-    files = doc_ops.matching_files(table(spark, base, "fund_files"))
+    files = doc_ops.matching_files(table(spark, base, files))
     raw = F.regexp_replace(doc_ops.decode_text(F.col("content"), "Shift_JIS"), "\r\n", "\n")
     docs = files.select("relative_path", F.regexp_replace(
         raw, "(?is)<(script|style)\\b.*?</\\1\\s*>", "").alias("raw"))
@@ -70,18 +70,19 @@ def extract_fund_report_fields(spark: SparkSession, base: str) -> DataFrame:
 def fund_report_trend(spark: SparkSession, base: str) -> DataFrame:
     """Unit price and net assets of each fund month by month, with the change since its previous report.
 
-    The series come from the parsed fund reports.  A file whose fund name or
+    The series come from the parsed monthly reports.  A file whose fund name or
     report date cannot be read belongs to no series; when several files report
-    one fund and month, the one with the greatest path is kept.  A fund's
+    one fund and month, the last modified is kept, then the greatest path.  A fund's
     months are numbered by the range-partitioned numbering and each month
     meets the month before by an equi-join on (fund, number), so a fund with
     most of the files is still spread over tasks.
     """
-    fields = extract_fund_report_fields(spark, base).filter(
+    fields = extract_fund_report_fields(spark, base, "fund_report_series").filter(
         (F.col("fund_name") != "") & F.col("report_date").isNotNull())
+    fields = fields.join(table(spark, base, "fund_report_series").select("relative_path", "last_modified"), "relative_path")
     kept = ["relative_path", "nav_per_unit", "total_net_assets", "performance_1m", "performance_1y"]
     months = (fields.groupBy("fund_name", "report_date")
-              .agg(F.max_by(F.struct(*kept), "relative_path").alias("r"))
+              .agg(F.max_by(F.struct(*kept), F.struct("last_modified", "relative_path")).alias("r"))
               .select("fund_name", F.col("report_date").alias("report_month"), "r.*"))
     numbered = row_number_within(months, ["fund_name"], [F.col("report_month")], "n")
     before = numbered.select("fund_name", (F.col("n") + 1).alias("n"),

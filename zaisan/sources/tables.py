@@ -180,6 +180,12 @@ FUND_FILES = _declare(TableSpec(
     required=("size", "last_modified", "content"),
 ))
 
+FUND_REPORT_SERIES = _declare(TableSpec(
+    "fund_report_series",
+    "relative_path string, size bigint, last_modified timestamp, content binary",
+    required=("size", "last_modified", "content"),
+))
+
 AGENT_USAGE = _declare(TableSpec(
     "agent_usage",
     "request_id string, start_time timestamp, end_time timestamp, ingested_at timestamp, surface string, "
