@@ -52,7 +52,11 @@ class Automaton:
             return token[:-len(suffix)] + END if suffix and token.endswith(suffix) and token != suffix else token
 
         self.tokens = {plain(t): i for t, i in vocabulary.items()}
-        self.longest = max(map(len, self.tokens), default=1)
+        # The length of the longest token by its first three characters.
+        self.longest: dict[str, int] = {}
+        for token in self.tokens:
+            if len(token) > self.longest.get(token[:3], 2):
+                self.longest[token[:3]] = len(token)
         size = max(vocabulary.values(), default=-1) + 1
         # Per state: the state it is a copy of, the arc it lacks, the merge that made it.
         self.copied, self.lacks, self.made = [-1], [-1], [-1]
@@ -97,10 +101,10 @@ class Automaton:
         ends = [0]
         states = [0]
         dead = set()
-        reach = min(size, self.longest)
+        longest = self.longest
         while ends[-1] < size:
             at, state = ends[-1], states[-1]
-            for end in range(min(size, at + reach), at, -1):
+            for end in range(min(size, at + longest.get(word[at:at + 3], 2)), at, -1):
                 token = tokens.get(word[at:end])
                 if token is None or end in dead or leads[token] < 0:
                     continue
@@ -114,7 +118,6 @@ class Automaton:
                     path.append(token)
                     ends.append(end)
                     states.append(leads[token])
-                    reach = self.longest
                     break
             else:
                 if not path:
