@@ -20,7 +20,7 @@ copy, which also cuts the lineage if an executor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,6 +113,31 @@ def row_number_within(df: DataFrame, group: Sequence[str], order: OrderSpec, nam
             .drop("_g", "_first", "_pid"))
 
 
+def running_totals_within(df: DataFrame, group: Sequence[str], order: OrderSpec, totals: Mapping[str, Column],
+                          partitions: int | None = None) -> DataFrame:
+    """Add, for each ``name: value``, the group's sum of ``value`` up to and including each row.
+
+    Sums run within each range partition; a group that spans several gets the
+    sums of its earlier partitions added, one row per partition and group, so a
+    hot group is never gathered.  ``order`` must end in a unique key.
+    """
+    n = partitions or _partition_count(df)
+    names = list(totals)
+    ranged = _materialized(
+        df.withColumns(dict(totals))
+        .repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in group], *order)
+        .withColumn("_pid", F.spark_partition_id()))
+    to_here = Window.partitionBy("_pid", *group).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_pid", *group).agg(*[F.sum(c).alias(c) for c in names]).select(
+        F.col("_pid").alias("_b_pid"), *[F.col(g).alias(f"_b_{g}") for g in group],
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in names])
+    same = [F.col("_pid") == F.col("_b_pid")] + [F.col(g).eqNullSafe(F.col(f"_b_{g}")) for g in group]
+    return (ranged.withColumns({c: F.sum(c).over(to_here) for c in names}).join(before, same)
+            .withColumns({c: F.col(c) + F.col(f"_before_{c}") for c in names}).select(*df.columns, *names))
+
+
 def running_max_before(df: DataFrame, order: OrderSpec, value: str, name: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` over all rows before this one in ``order``.
