@@ -19,6 +19,7 @@ CASES = [
     (search.build_report_index, search.BUILD_REPORT_INDEX_SQL),
     (search.news_search, search.NEWS_SEARCH_SQL),
     (search.filtered_search, search.FILTERED_SEARCH_SQL),
+    (search.search_quality, search.SEARCH_QUALITY_SQL),
 ]
 
 
@@ -55,6 +56,25 @@ def test_filter_on_undeclared_attribute_is_an_error(spark):
         s.filter_docs(index, equals={"importance": "高"})
 
 
+def test_stored_index_is_reused_until_documents_change(spark, tmp_path):
+    # Documents made up for the test.
+    def stored(rows):
+        docs = spark.createDataFrame(rows, "id string, body string")
+        index = s.build_index(docs, ["id"], "body").stored(docs, str(tmp_path))
+        return index, {f.rsplit("/", 1)[0] for f in index.postings.inputFiles()}
+
+    first, files = stored([("d1", "金利 上昇"), ("d2", "")])
+    again, same = stored([("d2", ""), ("d1", "金利 上昇")])
+    assert same == files and first.count == again.count == 1
+    changed, other = stored([("d1", "金利 上昇"), ("d2", "株価")])
+    assert other != files and changed.count == 2
+
+
+def test_query_terms_reach_the_scan_of_the_postings(spark):
+    plan = search.news_search(spark, data_set("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(term" in plan or "In(term, [" in plan
+
+
 def test_search_equals_brute_force(spark):
     # Documents and questions made up for the test.
     docs = spark.createDataFrame([("d1", "金利 上昇 金利"), ("d2", "金利 低下"), ("d3", "株価 上昇"), ("d4", "")],

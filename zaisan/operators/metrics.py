@@ -121,7 +121,10 @@ def star_metrics(tables: Mapping[str, DataFrame], metrics: Sequence[str], dims:
             else:
                 rows = parent
         else:
-            rows = tables[t].join(parent_keys, "customer_id")
+            # Summed up per customer first, so a busy customer's rows never meet in the join.
+            rows = tables[t].groupBy("customer_id", *child_dims).agg(*aggs).join(parent_keys, "customer_id")
+            types = dict(rows.dtypes)
+            aggs = [F.sum(m).cast(types[m]).alias(m) for m in names]
         frames.append(rows.groupBy(*dims).agg(*aggs))
     out = _null_safe_full_join(frames, list(dims))
     for m in metrics:

@@ -59,6 +59,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local_path(spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder below the configured checkpoint folder that later sessions find under the same name."""
+    # Spark gives each session a folder of its own in the configured one.
+    return f"{checkpoint_root(spark).rsplit('/', 1)[0]}/{name}"
+
+
 def local_path(path: str) -> str:
     """``file:`` URIs as plain paths; other file-system URIs unchanged."""
     if path.startswith("file://"):
