@@ -57,6 +57,15 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_ranges(df: DataFrame, order: OrderSpec, partitions: int | None = None) -> DataFrame:
+    """``df`` cut into consecutive, sorted ranges, one per partition, numbered in order by ``_pid``.
+
+    The ranges are stored, so every reader sees the same ones.
+    """
+    return _materialized(df.repartitionByRange(partitions or _partition_count(df), *order)
+                         .sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id()))
+
+
 def _numbered(df: DataFrame, order: OrderSpec, name: str, partitions: int | None) -> DataFrame:
     """Rows numbered 1..n in ``order``, keeping the range partition id ``_pid``."""
     n = partitions or _partition_count(df)

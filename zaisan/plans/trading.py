@@ -1,6 +1,6 @@
-"""What customers' trades say about target prices and news.
+"""What customers' trades say about gains, target prices and news.
 
-Trades are first summed up per security and day.  Each report or article then
+For prices and news, trades are first summed up per security and day.  Each report or article then
 asks for the days of its own window, so the join key is (security, day): a
 security with a tenth of all trades is spread over its days.
 """
@@ -13,12 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zaisan.functions.columns import split_codes
+from zaisan.operators import positions
 from zaisan.plans.common import table
 
 AS_OF = dt.date(2026, 3, 31)
 BUY, SELL = "買付", "売却"
 
 
+def realized_gains(spark: SparkSession, base: str) -> DataFrame:
+    """Gain of every sale at the moving average cost of the customer's position, over the whole history."""
+    return positions.realized_gains(table(spark, base, "fact_transaction"), BUY, SELL)
+
+
 def target_price_outcomes(spark: SparkSession, base: str, as_of: dt.date = AS_OF, days: int = 180) -> DataFrame:
     """Whether each report's target price was reached, missed or is still open, judged by later trades."""
     reports = table(spark, base, "analyst_reports").select(
