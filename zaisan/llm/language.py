@@ -83,7 +83,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text is not null and lang is not null") \
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53))
-    share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    # One row per language, and the model holds a far larger column for each: small enough to broadcast.
+    share = F.broadcast(rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share")))
     chosen = rows.join(share, "lang").where("draw < share").select("lang", "text")
 
     def count(batches):
