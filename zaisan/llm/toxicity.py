@@ -1,11 +1,12 @@
 """Toxic texts by compression distance.
 
-Two zstandard dictionaries are built from labelled texts, one of what sets toxic
-texts apart and one of what sets ordinary texts apart.  A short window of text
-that compresses better with the first than with the second speaks for toxicity.
-How much a given difference in bytes says, and how the windows of a text add up
-to a score between 0 and 1, is calibrated on labelled texts that the dictionaries
-have not seen.
+Two zstandard dictionaries are built from labelled texts, one of the words that set
+toxic texts apart and one of those that set ordinary texts apart.  Each word of a text
+is compressed with both; the more completely the first one covers it, the more it
+speaks for toxicity.  Parts of toxic words can be common in ordinary texts, so a word
+that is only partly covered counts as its own kind.  How much each kind says, and how
+the words of a text add up to a score between 0 and 1, is calibrated on labelled texts
+that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -22,13 +23,17 @@ from pyspark.sql.types import DoubleType, StructField
 
 from zaisan.llm.batches import map_texts
 
-WINDOW = 24
-#: Both dictionaries end with this phrase and every window starts with it, so that
-#: a window is always stored in compressed form and a single match already shows.
+#: Both dictionaries end with this phrase and every word stands between two of them, so
+#: that a window is always stored in compressed form and a single match already shows.
 CARRIER = b"<window text follows>"
-MATCH = 6  # the shortest match in bytes
+SPACE = 4096  # bytes of words in a dictionary
+#: Room between the words and the phrase: all words lie between this and twice as far
+#: back, where a reference to any of them takes equally many bits.
+GAP = 8192
+COVERED = 10  # a word covered but for n bytes is of kind COVERED - n, but at least 1; others are of kind 0
 RATIO = 15  # how many times more common a word must be in its class
-MOST = 40  # differences beyond this many bytes count as this many
+GAIN = 15  # how significantly so: the likelihood ratio of about one chance in 10,000
+KNOWN = 200_000  # words remembered with their kind
 PUNCTUATION = string.punctuation.encode()
 
 
@@ -36,19 +41,6 @@ def line_of(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode("utf-8", "surrogatepass").split())
 
 
-def windows(line: bytes) -> list[bytes]:
-    """The line cut at blanks into pieces of at most about ``WINDOW`` bytes; long words are cut inside."""
-    out, start, size = [], 0, len(line)
-    while start < size:
-        end = start + WINDOW
-        if end < size:
-            blank = line.rfind(b" ", start + 1, end + 1)
-            end = blank if blank > 0 else end
-        out.append(line[start:end])
-        start = end
-    return out
-
-
 def contexts(lines: list[bytes]) -> dict[bytes, int]:
     """For each word, in how many texts and after how many different words it stands, whichever is less.
 
@@ -64,12 +56,8 @@ def contexts(lines: list[bytes]) -> dict[bytes, int]:
     return {w: min(n, len(seen[w])) for w, n in texts.items()}
 
 
-def distinctive(own: list[bytes], other: list[bytes], most: int = 4096) -> bytes:
-    """The words significantly more common in ``own`` texts, the most common last, as dictionary content.
-
-    A dictionary also matches parts of a word, so most parts it could match must
-    be rare in the ``other`` texts too.
-    """
+def distinctive(own: list[bytes], other: list[bytes], most: int = SPACE - 2) -> bytes:
+    """The words significantly more common in ``own`` texts, the most common last, as dictionary content."""
     n, m = len(own), len(other)
     ours, theirs, found = contexts(own), contexts(other), {}
     for word, a in ours.items():
@@ -78,15 +66,9 @@ def distinctive(own: list[bytes], other: list[bytes], most: int = 4096) -> bytes
             continue
         mean = (a + b) / (n + m)
         gain = 2 * (a * np.log(a / n / mean) + (b * np.log(b / m / mean) if b else 0))
-        if gain > 25:
+        if gain > GAIN:
             found[word] = a
-    parts = {w: {p[i:i + MATCH] for i in range(len(p) - MATCH + 1)} for w in found for p in [b" " + w + b" "]}
-    wanted, elsewhere = set().union(*parts.values()), Counter()
-    for line in other if wanted else []:
-        elsewhere.update(wanted.intersection(line[i:i + MATCH] for i in range(len(line) - MATCH + 1)))
-    kept = sorted((a, w) for w, a in found.items()
-                  if a * m >= RATIO * (np.median([elsewhere[p] for p in parts[w]]) + 0.5) * n)
-    content = b" ".join(w for _, w in kept)
+    content = b" ".join(w for _, w in sorted((a, w) for w, a in found.items()))
     return b" " + content[-most:] + b" " if content else b""
 
 
@@ -94,45 +76,62 @@ class ToxicityModel:
     """Scores texts with two dictionaries and calibrated weights."""
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
-        size = len(toxic)  # of equal length, or matches would differ in cost
-        self.contents = [c + CARRIER for c in (toxic, ordinary[-size:].rjust(size, b" "))]
-        self.weights = np.zeros(2 * MOST + 1)
+        self.contents = [c.rjust(SPACE, b"\0") + bytes(GAP) + CARRIER for c in (toxic, ordinary)]
+        self.weights = np.zeros(COVERED + 1)
         self.curve = np.array([0.0, 0.0, 0.0])
         self._open()
+        self.whole = max((self._sizes(w)[0] for w in toxic.split()), default=0)  # size of a word covered completely
 
     def _open(self) -> None:
-        self.by = []
+        self.by, self.known = [], {}
         for content in self.contents:
             words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             rules = zstandard.ZstdCompressionParameters.from_level(
-                3, source_size=2 * WINDOW, dict_size=len(content), min_match=MATCH, write_content_size=False, write_dict_id=False)
+                3, source_size=4 * len(CARRIER), dict_size=len(content), min_match=4, search_log=8,
+                strategy=zstandard.STRATEGY_LAZY, write_content_size=False, write_dict_id=False)
             words.precompute_compress(compression_params=rules)
             self.by.append(zstandard.ZstdCompressor(dict_data=words, compression_params=rules).compress)
 
+    def _sizes(self, word: bytes) -> list[int]:
+        """Bytes that a word takes with either dictionary."""
+        return [len(compress(CARRIER + b" " + word + b" " + CARRIER)) for compress in self.by]
+
+    def _kind(self, word: bytes) -> int:
+        toxic, ordinary = self._sizes(word.strip(PUNCTUATION))
+        return 0 if toxic >= ordinary else max(1, COVERED - max(0, toxic - self.whole))
+
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "by"}
+        return {k: v for k, v in self.__dict__.items() if k not in ("by", "known")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__ |= state
         self._open()
 
-    def differences(self, text: str | None) -> np.ndarray:
-        """How often each difference in compressed bytes occurs among the text's windows."""
-        toxic, ordinary = self.by
-        found = [len(ordinary(w)) - len(toxic(w)) for w in (CARRIER + p + b" " for p in windows(line_of(text)))]
-        return np.bincount(np.clip(found, -MOST, MOST).astype(np.int64) + MOST, minlength=2 * MOST + 1)
+    def kinds(self, text: str | None) -> np.ndarray:
+        """How many of the text's words are of each kind."""
+        counts = np.zeros(COVERED + 1, np.int64)
+        for word, n in Counter(line_of(text).split()).items():
+            kind = self.known.get(word)
+            if kind is None:
+                if len(self.known) >= KNOWN:
+                    self.known.clear()
+                kind = self._kind(word)
+                if len(word) <= 64:
+                    self.known[word] = kind
+            counts[kind] += n
+        return counts
 
     def _evidence(self, counts: np.ndarray) -> np.ndarray:
-        """Evidence for toxicity, damped, and the logarithm of the number of windows."""
+        """Evidence for toxicity, damped, and the logarithm of the number of words."""
         return np.stack([np.ones(len(counts)), np.log1p(counts @ self.weights), np.log1p(counts.sum(1))], 1)
 
     def calibrate(self, counts: np.ndarray, labels: np.ndarray) -> None:
-        """Fits the weight of each difference and the curve from evidence to score."""
+        """Fits the weight of each kind of word and the curve from evidence to score."""
         seen = [counts[labels == k].sum(0) for k in (1, 0)]
         both, share = seen[0] + seen[1], seen[0].sum() / counts.sum()
-        # Five more windows as expected by chance keep rare differences from saying much.
+        # Five more words as expected by chance keep rare kinds from saying much.
         weights = np.log((seen[0] + 5) / (both * share + 5)) - np.log((seen[1] + 5) / (both * (1 - share) + 5))
-        weights[:MOST + 1] = 0  # what compresses no better says nothing for toxicity
+        weights[0] = 0  # what compresses no better says nothing for toxicity
         self.weights = np.maximum.accumulate(np.maximum(weights, 0))
         x, curve = self._evidence(counts), np.zeros(3)
         for _ in range(30):  # Newton's method for a lightly bound logistic regression
@@ -144,12 +143,12 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Between 0 and 1; higher means that the label 1 is likelier."""
-        x = self._evidence(self.differences(text)[None])
+        x = self._evidence(self.kinds(text)[None])
         return float(1 / (1 + np.exp(-np.clip(x @ self.curve, -30, 30)))[0])
 
 
 def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   per_class: int = 1500) -> ToxicityModel:
+                   per_class: int = 3000) -> ToxicityModel:
     """Learns from about ``per_class`` whole texts of each label, chosen by a hash of their content.
 
     Rows with a null text or label are left out.  Without both labels, or
@@ -170,11 +169,11 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
 
     model = build(np.ones(len(lines), bool))
     if len(set(labels)) == 2:
-        counts = np.zeros((len(lines), 2 * MOST + 1))
+        counts = np.zeros((len(lines), COVERED + 1))
         for k in (0, 1):
             other = build(fold != k)
             for i in np.flatnonzero(fold == k):
-                counts[i] = other.differences(found["text"].iloc[i])
+                counts[i] = other.kinds(found["text"].iloc[i])
         model.calibrate(counts, labels)
         # The classes were drawn at different rates; put their true odds back.
         model.curve[0] += np.log(max(share[0], 1e-9) / share[1])
