@@ -35,6 +35,7 @@ MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+KEPT = frozenset("html body main article".split())  # their class words describe the page, not a part to leave out
 LEFT_OUT = frozenset("aside button dialog footer form head menu nav select".split())
 LEFT_OUT_MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal "
@@ -74,8 +75,8 @@ class Page:
                 inside = out = False
             marks = {w for m in MARKS.findall(text) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w}
             article = inside or tag in ("article", "main") or "main" in marks
-            out = out or tag in LEFT_OUT or bool(marks & LEFT_OUT_MARKS) or (
-                not article and (tag == "header" or "header" in marks))
+            out = out or tag in LEFT_OUT or tag not in KEPT and (bool(marks & LEFT_OUT_MARKS) or (
+                not article and (tag == "header" or "header" in marks)))
             self._add(tag, "", article, out)
             if tag not in EMPTY and tag not in INLINE and tag != "p":
                 open_parts.append((tag, article, out))
