@@ -54,3 +54,13 @@ def test_small_and_empty_tables_give_all_candidates(vectors):
     rows = vectors[1].where("vec_id < 6")
     assert neighbours.nearest(rows, rows.where("vec_id = 0")).count() == 5
     assert neighbours.nearest(rows.where("false"), rows.where("false")).count() == 0
+
+
+def test_vectors_of_other_lengths_change_nothing(spark):
+    values = [[1.0, 0.1 * i, 0.0] for i in range(4)]
+    rows = [(i, v, 1) for i, v in enumerate(values)] + [(10, [1.0] * 4, 1), (11, [1.0] * 4, 1), (12, [0.0] * 9, 1), (13, [1.0], 1)]
+    made = spark.createDataFrame(rows, SCHEMA)
+    found = neighbours.nearest(made, made).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(i, j) for i in range(4) for j in range(4) if i != j} | {(10, 11), (11, 10)}
+    links = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in cover_tree.near_vectors(made).collect()}
+    assert links == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}

@@ -11,6 +11,7 @@ tasks; each task goes on down from there.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from zaisan.llm.components import connected_components
 from zaisan.llm.storage import written
-from zaisan.llm.vectors import matrix, usable_vectors
+from zaisan.llm.vectors import lengths, matrix, usable_vectors
 
 NODE = 8192  # vectors of a node handled by one task
 LEAF = 1024  # vectors compared directly
@@ -113,18 +114,9 @@ def _links(cosine: float):
     return run
 
 
-def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
-                 sample: int = 4096) -> DataFrame:
-    """Links and components of vectors with a cosine of at least ``cosine``: all pairs, none missed.
-
-    Returns ``(vec_id, n_links, component_id, kept)`` for every row: how many
-    other vectors it is linked to directly, the smallest id reachable, and
-    whether that is its own.  Equal vectors are compared once, as a class with a
-    number of copies.  Null, zero and non-finite vectors link with nothing.
-    Rows with equal ids count as one vector each; other columns are ignored.
-    """
-    spark = rows.sparkSession
-    unit = usable_vectors(rows, id_col, vector_col)
+def _linked(unit: DataFrame, cosine: float, sample: int) -> DataFrame:
+    """``(id, links, component)`` of vectors of one length."""
+    spark = unit.sparkSession
 
     def normal(batches):
         import hashlib
@@ -183,7 +175,23 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     classes = classes.join(found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links")), "node", "left") \
         .join(component, "node", "left") \
         .select("same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component"))
-    known = unit.select("id", "same").join(classes, "same").select("id", "links", "component").dropDuplicates(["id"])
+    return unit.select("id", "same").join(classes, "same").select("id", "links", "component")
+
+
+def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
+                 sample: int = 4096) -> DataFrame:
+    """Links and components of vectors with a cosine of at least ``cosine``: all pairs, none missed.
+
+    Returns ``(vec_id, n_links, component_id, kept)`` for every row: how many
+    other vectors it is linked to directly, the smallest id reachable, and
+    whether that is its own.  Equal vectors are compared once, as a class with a
+    number of copies.  Null, zero and non-finite vectors link with
+    nothing, and vectors of different lengths not with each other.
+    Rows with equal ids count as one vector each; other columns are ignored.
+    """
+    vectors = usable_vectors(rows, id_col, vector_col)
+    parts = [_linked(vectors.where(F.size("vector") == size), cosine, sample) for size in lengths(vectors, 2) or [0]]
+    known = reduce(DataFrame.unionByName, parts).dropDuplicates(["id"])
     return rows.select(F.col(id_col).alias("id")).join(known, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),

@@ -8,13 +8,15 @@ in each of several tables, and all candidates are compared exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zaisan.llm.storage import written
-from zaisan.llm.vectors import matrix, usable_vectors
+from zaisan.llm.vectors import lengths, matrix, usable_vectors
 
 BLOCK = 4096  # vectors of a bucket compared at once
 QUERIES = 512  # queries compared with them
@@ -106,18 +108,8 @@ def _candidates(vectors: DataFrame, queries: DataFrame, k: int, tables: int, pro
         .applyInArrow(_best(k), "query_id long, vec_id long, score double")
 
 
-def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            tables: int = 4, probes: int = 32) -> DataFrame:
-    """The ``k`` nearest found rows for each query: ``(query_id, rank, vec_id, score)``.
-
-    ``score`` is the inner product of the original vectors in double precision;
-    the largest is nearest and ties go to the smaller id.  A query never finds
-    its own id.  A query that finds fewer than ``k`` looks into every bucket, so
-    only a table with fewer rows gives fewer.  Null, zero and non-finite vectors
-    neither ask nor answer; rows with equal ids count as one; other columns are ignored.
-    """
-    vectors = written(usable_vectors(rows, id_col, vector_col).dropDuplicates(["id"]), "vectors")
-    asked = written(usable_vectors(queries, id_col, vector_col).dropDuplicates(["id"]), "queries")
+def _nearest(vectors: DataFrame, asked: DataFrame, k: int, tables: int, probes: int) -> DataFrame:
+    """:func:`nearest` for vectors of one length."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def top(found: DataFrame) -> DataFrame:
@@ -131,3 +123,20 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec
         more = top(_candidates(vectors, short, k, 1, 1 << 30))
         found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(more)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
+            tables: int = 4, probes: int = 32) -> DataFrame:
+    """The ``k`` nearest found rows for each query: ``(query_id, rank, vec_id, score)``.
+
+    ``score`` is the inner product of the original vectors in double precision;
+    the largest is nearest and ties go to the smaller id.  A query never finds
+    its own id, nor a vector of another length.  A query that finds fewer than ``k`` looks into every bucket, so
+    only a table with fewer rows of its length gives fewer.  Null, zero and non-finite vectors
+    neither ask nor answer; rows with equal ids count as one; other columns are ignored.
+    """
+    vectors = written(usable_vectors(rows, id_col, vector_col).dropDuplicates(["id"]), "vectors")
+    asked = written(usable_vectors(queries, id_col, vector_col).dropDuplicates(["id"]), "queries")
+    parts = [_nearest(*(x.where(F.size("vector") == size) for x in (vectors, asked)), k, tables, probes)
+             for size in lengths(asked) or [0]]
+    return reduce(DataFrame.unionByName, parts)

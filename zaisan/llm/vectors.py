@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``(id, vector array<double>)`` of the vectors that take part in comparisons.
 
-    Left out are rows with a null id, and vectors that are null, zero, shorter than the
-    longest, or hold null or non-finite components.
+    Left out are rows with a null id, and vectors that are null, zero or hold null or
+    non-finite components.
     """
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector")) \
         .where("id is not null and vector is not null")
-    size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))  # NaN is above infinity
-    return rows.where((F.size("vector") == size) & finite & F.exists("vector", lambda x: x != 0))
+    return rows.where(finite & F.exists("vector", lambda x: x != 0))
+
+
+def lengths(vectors: DataFrame, least: int = 1) -> list[int]:
+    """The lengths that at least ``least`` vectors have; only equally long vectors can be compared."""
+    return sorted(r["size"] for r in vectors.groupBy(F.size("vector").alias("size")).count().where(F.col("count") >= least).collect())
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
