@@ -1,25 +1,19 @@
-"""Main text of web pages by wrappers learned per host.
-
-Pages of one host share a template.  Its wrapper is a regular expression without
-alternatives, over tags and text slots: neighbouring repetitions in a page become
-repeated groups, and whatever does not align with another page of the host becomes
-an optional group.  Matching a page against its host's wrapper tells which slot
-each piece of text fills; slots in menus, adverts, forms and the like, and slots
-outside an article that hold the same text on every page, are left out.
+"""Main text of web pages, told from what the pages of a host share.
+
+Menus, adverts, forms and the like are left out by their tags and class words.  Of the
+other blocks of text, those that many different pages of the same host repeat are part
+of its template, inside articles too, and are left out as well; what varies from page
+to page is main text.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
-import pandas as pd
 import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zaisan.llm.storage import written
@@ -41,7 +35,6 @@ LEFT_OUT_MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal "
     "nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored "
     "subscribe complementary contentinfo search".split())
-MOST_SYMBOLS = 4000  # longer samples teach nothing new and take long to align
 
 
 class Page:
@@ -88,17 +81,12 @@ class Page:
         self.inside.append(inside)
         self.out.append(out)
 
-    def slots(self) -> list[str]:
-        """The symbols, with text told apart by the kind of place it stands in."""
-        return [s if s != TEXT else "-" if o or self.has_article and not i else "+" if i else "?"
-                for s, i, o in zip(self.symbols, self.inside, self.out)]
-
-    def blocks(self, chosen: set[int]) -> str:
-        """The chosen pieces of text as lines: one per block, with single blanks inside."""
+    def blocks(self) -> list[str]:
+        """The text that no tag or class word leaves out, one line per block, with single blanks inside."""
         lines, line = [], []
         for i, symbol in enumerate(self.symbols):
             if symbol == TEXT:
-                if i in chosen:
+                if not self.out[i] and (self.inside[i] or not self.has_article):
                     line.append(self.texts[i])
             elif symbol.strip("/") == "br":
                 line.append(" ")
@@ -106,127 +94,45 @@ class Page:
                 lines.append(line)
                 line = []
         found = (" ".join(html.unescape("".join(x)).split()) for x in [*lines, line])
-        return "\n".join(x for x in found if x)
-
-
-def fold(symbols: list, widest: int = 12) -> list:
-    """Neighbouring repetitions of up to ``widest`` symbols as one repeated group ``("+", ...)``."""
-    for width in range(1, widest + 1):
-        out, i = [], 0
-        while i < len(symbols):
-            group = symbols[i:i + width]
-            end = i + width
-            while len(group) == width and symbols[end:end + width] == group:
-                end += width
-            if end > i + width:
-                out.append(("+", *group))
-                i = end
-            else:
-                out.append(symbols[i])
-                i += 1
-        symbols = out
-    return symbols
-
-
-def align(wrapper: list, page: list) -> list:
-    """The wrapper generalised to fit ``page``: what only one of them has becomes optional."""
-    out = []
-    for kind, a, b, c, d in SequenceMatcher(None, wrapper, page, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += wrapper[a:b]
-            continue
-        for part in (wrapper[a:b], page[c:d]):
-            if len(part) == 1 and isinstance(part[0], tuple) and part[0][0] == "?":
-                out += part
-            elif part:
-                out.append(("?", *part))
-    return out
-
-
-def infer_wrapper(sources: list[str]) -> str:
-    """The wrapper of a host from some of its pages, as JSON: pattern, alphabet and constant texts."""
-    pages = [p for p in map(Page, sources) if 0 < len(p.symbols) <= MOST_SYMBOLS]
-    wrapper = None
-    for page in pages:
-        folded = fold(page.slots())
-        wrapper = folded if wrapper is None else align(wrapper, folded)
-    letters: dict[str, str] = {}
-
-    def written_out(nodes) -> str:
-        parts = []
-        for node in nodes:
-            if isinstance(node, tuple):
-                parts.append(f"(?:{written_out(node[1:])}){node[0]}")
-            else:
-                letter = letters.setdefault(node, chr(0x4E00 + len(letters)))
-                parts.append(f"(?P<text>{letter})" if node in "+?" else letter)
-        return "".join(parts)
-
-    pattern = written_out(wrapper or [])
-    # Outside articles, a text that all of several different pages have is part of the template.
-    plain = [{t.strip() for t, s in zip(p.texts, p.slots()) if s == "?"} for p in pages]
-    constant = set.intersection(*plain) if len({frozenset(x) for x in plain}) >= 3 else set()
-    return json.dumps({"pattern": pattern, "letters": letters, "constant": sorted(constant)})
-
-
-class Wrapper:
-    """A learned wrapper, ready to read pages."""
-
-    def __init__(self, definition: str | None) -> None:
-        given = json.loads(definition) if definition else {"pattern": "", "letters": {}, "constant": []}
-        self.letters, self.constant = given["letters"], set(given["constant"])
-        self.pattern = regex.compile(given["pattern"]) if given["pattern"] else None
-
-    def extract(self, source: str | None) -> str:
-        """The main text of a page; a page that the wrapper doesn't fit serves as its own wrapper."""
-        page = Page(source)
-        slots = page.slots()
-        chosen = None
-        if self.pattern and len(slots) <= MOST_SYMBOLS and all(s in self.letters for s in slots):
-            try:
-                found = self.pattern.fullmatch("".join(map(self.letters.__getitem__, slots)), timeout=0.05)
-                chosen = {a for a, _ in found.spans("text")} if found and "text" in self.pattern.groupindex else None
-            except TimeoutError:
-                chosen = None
-        if chosen is None:
-            chosen = {i for i, s in enumerate(slots) if s in ("+", "?")}
-        return page.blocks({i for i in chosen if slots[i] == "+" or page.texts[i].strip() not in self.constant})
-
-
-def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  samples: int = 8) -> DataFrame:
+        return [x for x in found if x]
+
+
+def template_blocks(blocks: DataFrame) -> DataFrame:
+    """``(host, template)``: hashes of the blocks that at least half of a host's different pages have, and at least three.
+
+    Takes ``(host, hashes)`` of all pages.  Copies of a page count once.
+    """
+    different = written(blocks.where(F.size("hashes") > 0).groupBy("host", F.xxhash64("hashes").alias("page"))
+                        .agg(F.first("hashes").alias("hashes")), "different")
+    pages = different.groupBy("host").agg(F.count("*").alias("pages"))
+    shared = different.select("host", F.explode(F.array_distinct("hashes")).alias("block")) \
+        .groupBy("host", "block").agg(F.count("*").alias("n")).where("n >= 3")
+    return shared.join(pages, "host").where("2 * n >= pages").groupBy("host").agg(F.collect_list("block").alias("template"))
+
+
+def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``(page_id, url, text, n_chars)``.
 
-    Each host's wrapper is learned from at most ``samples`` of its pages.  Blocks
-    are joined by a line feed; nothing is cut.  Null and empty pages and pages
-    without an article text give an empty text; pages with a null or odd address
-    share one wrapper; repeated rows stay; other columns are ignored.
+    Each host's template is learned from all of its pages.  Blocks are joined by a
+    line feed; nothing is cut.  Null and empty pages and pages without an article
+    text give an empty text; pages with a null or odd address count as one host;
+    repeated rows stay; other columns are ignored.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html")) \
         .withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[^/?#]*//([^/?#]*)", 1)), F.lit("")))
-    draw = Window.partitionBy("host").orderBy(F.xxhash64("id"), "url")
-    chosen = written(rows.select("host", "id", "url").distinct().withColumn("n", F.row_number().over(draw))
-                     .where(F.col("n") <= samples).select("host", "id"), "samples")
-    some = rows.where("html is not null").join(chosen, ["host", "id"]).select("host", "html")
-    wrappers = written(some.groupBy("host").applyInPandas(
-        lambda key, part: pd.DataFrame({"host": [key[0]], "wrapper": [infer_wrapper(sorted(set(part["html"]))[:samples])]}),
-        "host string, wrapper string"), "wrappers")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, Wrapper] = {}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                part, texts = batch.slice(start, 500), []
-                for source, definition in zip(part.column(2), part.column(3).to_pylist()):
-                    if definition not in known:
-                        if len(known) >= 500:
-                            known.clear()
-                        known[definition] = Wrapper(definition)
-                    texts.append(known[definition].extract(source.as_py()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
-                    names=[id_col, "url", "text", "n_chars"])
+                part = batch.slice(start, 500)
+                blocks = pa.array([Page(source.as_py()).blocks() for source in part.column(3)], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], blocks], names=["id", "url", "host", "blocks"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.join(wrappers, "host", "left").select("id", "url", "html", "wrapper") \
-        .mapInArrow(extract, f"{id_col} {kind}, url string, text string, n_chars long")
+    found = written(rows.select("id", "url", "host", "html").mapInArrow(
+        read, f"id {kind}, url string, host string, blocks array<string>"), "blocks")
+    template = written(template_blocks(found.select("host", F.transform("blocks", lambda x: F.xxhash64(x)).alias("hashes"))), "templates")
+    own = F.filter("blocks", lambda x: ~F.array_contains("template", F.xxhash64(x)))
+    return found.join(template, "host", "left") \
+        .withColumn("text", F.array_join(F.when(F.col("template").isNull(), F.col("blocks")).otherwise(own), "\n")) \
+        .select(F.col("id").alias(id_col), "url", "text", F.length("text").cast("long").alias("n_chars"))
