@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -53,6 +54,7 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.width.itemsize == 2 else "I"
         self.chunks: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -64,7 +66,7 @@ class LibraryEncoder:
         known = self.chunks
         found = [list(map(known.get, p)) for p in parts]
         new = list({c for p, f in zip(parts, found) if None in f for c, ids in zip(p, f) if ids is None})
-        known.update((c, np.array(e.ids, self.width).tobytes())
+        known.update((c, array(self.code, e.ids).tobytes())
                      for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
         out = [np.frombuffer(b"".join(map(known.__getitem__, p) if None in f else f), self.width)
                for p, f in zip(parts, found)]
