@@ -69,8 +69,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
-    labels = table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic")
-    return toxicity.learn_toxicity(docs.select("doc_id", "text").where(id_remainder(3) != 1).join(labels, "doc_id"))
+    return toxicity.learn_from_labels(docs, table(spark, folder, "labels").where(id_remainder(3) != 1))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

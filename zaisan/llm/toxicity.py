@@ -1,7 +1,7 @@
 """Toxic texts by compression distance.
 
 Two zstandard dictionaries are built from labelled texts, one of the words that set
-toxic texts apart and one of those that set ordinary texts apart.  Each word of a text
+toxic texts apart and one of the words that are common in ordinary texts.  Each word of a text
 is compressed with both; the more completely the first one covers it, the more it
 speaks for toxicity.  Parts of toxic words can be common in ordinary texts, so a word
 that is only partly covered counts as its own kind.  How much each kind says, and how
@@ -17,7 +17,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
@@ -26,13 +26,10 @@ from zaisan.llm.batches import map_texts
 #: Both dictionaries end with this phrase and every word stands between two of them, so
 #: that a window is always stored in compressed form and a single match already shows.
 CARRIER = b"<window text follows>"
-SPACE = 4096  # bytes of words in a dictionary
-#: Room between the words and the phrase: all words lie between this and twice as far
-#: back, where a reference to any of them takes equally many bits.
-GAP = 8192
 COVERED = 10  # a word covered but for n bytes is of kind COVERED - n, but at least 1; others are of kind 0
 RATIO = 15  # how many times more common a word must be in its class
 GAIN = 15  # how significantly so: the likelihood ratio of about one chance in 10,000
+COMMON = 0.1  # share of ordinary texts that hold a common word
 KNOWN = 200_000  # words remembered with their kind
 PUNCTUATION = string.punctuation.encode()
 
@@ -56,8 +53,8 @@ def contexts(lines: list[bytes]) -> dict[bytes, int]:
     return {w: min(n, len(seen[w])) for w, n in texts.items()}
 
 
-def distinctive(own: list[bytes], other: list[bytes], most: int = SPACE - 2) -> bytes:
-    """The words significantly more common in ``own`` texts, the most common last, as dictionary content."""
+def distinctive(own: list[bytes], other: list[bytes]) -> dict[bytes, int]:
+    """The words significantly more common in ``own`` texts, with their counts."""
     n, m = len(own), len(other)
     ours, theirs, found = contexts(own), contexts(other), {}
     for word, a in ours.items():
@@ -68,15 +65,27 @@ def distinctive(own: list[bytes], other: list[bytes], most: int = SPACE - 2) ->
         gain = 2 * (a * np.log(a / n / mean) + (b * np.log(b / m / mean) if b else 0))
         if gain > GAIN:
             found[word] = a
-    content = b" ".join(w for _, w in sorted((a, w) for w, a in found.items()))
-    return b" " + content[-most:] + b" " if content else b""
+    return found
+
+
+def common(lines: list[bytes]) -> dict[bytes, int]:
+    """The words that at least one in ten of the texts holds, with their counts."""
+    return {w: n for w, n in contexts(lines).items() if len(w) >= 4 and n >= max(3, COMMON * len(lines))}
+
+
+def listing(words: dict[bytes, int]) -> bytes:
+    """Dictionary content: all words, the most common last."""
+    return b" " + b" ".join(w for _, w in sorted((n, w) for w, n in words.items())) + b" " if words else b""
 
 
 class ToxicityModel:
     """Scores texts with two dictionaries and calibrated weights."""
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
-        self.contents = [c.rjust(SPACE, b"\0") + bytes(GAP) + CARRIER for c in (toxic, ordinary)]
+        # With as much room behind the words as twice their space, a power of two, they all lie between that
+        # distance and twice as far back, where a reference to any of them takes equally many bits.
+        space = max(4096, 1 << max(len(toxic), len(ordinary)).bit_length())
+        self.contents = [c.rjust(space, b"\0") + bytes(2 * space) + CARRIER for c in (toxic, ordinary)]
         self.weights = np.zeros(COVERED + 1)
         self.curve = np.array([0.0, 0.0, 0.0])
         self._open()
@@ -147,6 +156,18 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(x @ self.curve, -30, 30)))[0])
 
 
+def draw(column: str) -> Column:
+    """A number from 0 to 1 that depends on the column's value alone."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)
+
+
+def drawn(rows: DataFrame, by: str, per_class: int) -> tuple[DataFrame, dict[int, float]]:
+    """About ``per_class`` rows of each label, drawn by the hash of a column, and the share that this is."""
+    share = {r["label"]: min(1.0, per_class / r["count"]) for r in rows.groupBy("label").count().collect()}
+    limit = F.when(F.col("label") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
+    return rows.where(draw(by) < limit), share
+
+
 def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                    per_class: int = 3000) -> ToxicityModel:
     """Learns from about ``per_class`` whole texts of each label, chosen by a hash of their content.
@@ -154,18 +175,39 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     Rows with a null text or label are left out.  Without both labels, or
     without any word that sets toxic texts apart, all texts get one low score.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")) \
-        .where("text is not null and label in (0, 1)") \
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53))
-    share = {r["label"]: min(1.0, per_class / r["count"]) for r in rows.groupBy("label").count().collect()}
-    found = rows.where(F.col("draw") < F.when(F.col("label") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))) \
-        .select("text", "label").toPandas().sort_values(["label", "text"], kind="stable")
+    rows, share = drawn(
+        labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+        .where("text is not null and label in (0, 1)"), "text", per_class)
+    return _model(rows, share)
+
+
+def learn_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      label_col: str = "toxic", per_class: int = 3000) -> ToxicityModel:
+    """As :func:`learn_toxicity`, with the labels in a table of their own.
+
+    The documents to learn from are chosen among the labels, so only their texts
+    leave the scan of ``docs``.  An id labelled both ways counts as toxic; of
+    several texts with one id the first in order counts.
+    """
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
+        .where("id is not null and label in (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    chosen, share = drawn(marks, "id", per_class)
+    # About twice per_class ids, however many labels there are: small enough to broadcast.
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null") \
+        .join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    return _model(rows, share)
+
+
+def _model(rows: DataFrame, share: dict[int, float]) -> ToxicityModel:
+    found = rows.select("text", "label").toPandas().sort_values(["label", "text"], kind="stable")
     lines, labels = [line_of(t) for t in found["text"]], found["label"].to_numpy()
     fold = np.arange(len(lines)) // 8 % 2  # neighbours in order of text are often copies; keep them together
 
     def build(use: np.ndarray) -> ToxicityModel:
-        parts = [[lines[i] for i in np.flatnonzero(use & (labels == k))] for k in (1, 0)]
-        return ToxicityModel(distinctive(*parts), distinctive(*parts[::-1]))
+        bad, good = ([lines[i] for i in np.flatnonzero(use & (labels == k))] for k in (1, 0))
+        words = distinctive(bad, good)
+        usual = {w: n for w, n in common(good).items() if w not in words}
+        return ToxicityModel(listing(words), listing(usual))
 
     model = build(np.ones(len(lines), bool))
     if len(set(labels)) == 2:
