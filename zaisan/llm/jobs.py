@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zaisan.llm import (bpe, cover_tree, language, mixture, neighbours, pages, simhash, token_counts, token_files,
+from zaisan.llm import (bpe, cover_tree, divergence, language, mixture, neighbours, pages, simhash, token_counts, token_files,
                         toxicity)
 
 
@@ -85,3 +85,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of all vectors with a cosine of at least 0.95."""
     return cover_tree.near_vectors(table(spark, folder, "embeddings"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set them apart."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
