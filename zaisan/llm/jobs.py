@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zaisan.llm import (bpe, cover_tree, divergence, language, mixture, neighbours, pages, simhash, token_counts, token_files,
-                        toxicity)
+from zaisan.llm import (bpe, cover_tree, divergence, language, mixture, neighbours, pages, personal_data, simhash,
+                        token_counts, token_files, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +90,10 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that set them apart."""
     return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents, by rules and by a tagger learned from what the rules find."""
+    docs = table(spark, folder, "documents")
+    tagger = personal_data.learn_tagger(personal_data.rule_labelled(docs))
+    return personal_data.span_digests(personal_data.find_personal_data(docs, tagger))
