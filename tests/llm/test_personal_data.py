@@ -70,7 +70,7 @@ def docs(spark):
     words = "the of and to call mail from order see about house river stone".split()
     text = lambda: " ".join(random.choices(words, k=40))
     rows = [(k, f"{text()} +1 (555) 010-{k:04d} {text()}") for k in range(300)]
-    rows += [(900, None), (901, ""), (902, "no numbers"), (902, "no numbers"), (903, "word " * 60_000 + "me@mail.example 7" + " 12" * 60_000)]
+    rows += [(904, "room 12 of 14"), (900, None), (901, ""), (902, "no numbers"), (902, "no numbers"), (903, "word " * 60_000 + "me@mail.example 7" + " 12" * 60_000)]
     return spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as spans", "1 as kind", "2 as id")
 
 

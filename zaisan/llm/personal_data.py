@@ -209,7 +209,7 @@ def learn_tagger(labelled: DataFrame, text_col: str = "text", spans_col: str = "
     total = rows.count()
     size = 2 * HALF
     # The window starts up to half its length before the span or first number, depending on the text.
-    centre = F.coalesce(F.expr("spans[0].start"), F.length(F.regexp_extract("text", "(?s)^[^0-9@]*", 0)))
+    centre = F.coalesce(F.expr("get(spans, 0).start"), F.length(F.regexp_extract("text", "(?s)^[^0-9@]*", 0)))
     start = F.greatest(F.lit(0), (F.least(centre, F.length("text") - 1) - F.pmod(F.xxhash64("text"), F.lit(HALF))).cast("int"))
     chosen = rows.where(draw() < most / max(total, 1)).withColumn("at", start).select(
         F.expr(f"substring(text, at + 1, {size})").alias("text"),
