@@ -13,6 +13,7 @@ CASES = [
     (metrics.wealth_metrics, metrics.WEALTH_METRICS_SQL),
     (metrics.cross_fact_metrics, metrics.CROSS_FACT_METRICS_SQL),
     (metrics.product_metrics, metrics.PRODUCT_METRICS_SQL),
+    (metrics.metric_requests, metrics.METRIC_REQUESTS_SQL),
     (metrics.fact_rows, metrics.FACT_ROWS_SQL),
 ]
 
@@ -41,3 +42,21 @@ def test_child_metric_by_sibling_dimension_is_an_error(spark):
     tables = metrics.star_tables(spark, data_set("odd"))
     with pytest.raises(ValueError):
         star_metrics(tables, ["trade_count"], ["relationship"])
+
+
+def test_filters_on_several_tables_count_each_customer_once(spark):
+    tables = {
+        "customers": spark.createDataFrame([("a", "x", 1), ("b", "x", 10), ("c", None, 100)],
+                                           "customer_id string, segment string, total_assets int"),
+        "lots": spark.createDataFrame([("a", "S", 5), ("a", "S", 6), ("a", None, 7), ("b", "S", 8), ("z", "S", 9)],
+                                      "customer_id string, asset_class string, market_value int"),
+        "events": spark.createDataFrame([("a", "E", "hi"), ("a", "E", "hi"), ("b", "E", "lo"), ("b", "F", "hi"),
+                                         ("c", "E", "hi")], "customer_id string, event_type string, urgency string"),
+    }
+    ask = ["customer_count", "total_assets", "total_market_value", "event_count"]
+    rows = lambda where: {tuple(r) for r in star_metrics(tables, ask, ["segment"], where).collect()}
+    assert rows({"events": {"event_type": "E", "urgency": "hi"}}) == {(None, 1, 100, None, 1), ("x", 1, 1, 18, 2)}
+    assert rows({"events": {"event_type": "E"}, "lots": {"asset_class": "S"}}) == {("x", 2, 11, 19, 3)}
+    assert rows({"lots": {"asset_class": None}}) == {("x", 1, 1, 7, 2)}
+    with pytest.raises(ValueError):
+        star_metrics(tables, ask, ["segment"], {"lots": {"colour": "red"}})

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zaisan.functions.columns import sql_ratio_half_up
-from zaisan.operators.metrics import star_metrics
-from zaisan.plans.common import LATEST_CUSTOMER_SQL, customers, table
+from zaisan.operators.metrics import CUSTOMER_STAR, PRODUCT_STAR, Request, answer_requests, star_metrics
+from zaisan.operators.tax import inheritance_tax
+from zaisan.plans.common import LATEST_CUSTOMER_SQL, TAX_SQL, customers, table
 
 
 def star_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -128,3 +129,52 @@ SELECT x.transaction_id, x.customer_id, x.transaction_date, x.security_code, x.a
 FROM (SELECT DISTINCT * FROM fact_transaction) x LEFT JOIN ({LATEST_CUSTOMER_SQL}) c USING (customer_id)
 WHERE x.transaction_date BETWEEN DATE '2026-01-01' AND DATE '2026-03-31' AND x.transaction_type = '売却'
 """
+
+
+#: Sample questions: funding needs, foreign shares, grandchildren, and products for education.
+METRIC_REQUESTS = (
+    Request("q1", {"customer_count": "customer_count", "total_market_value": "total_market_value"}, "segment",
+            {"events": {"event_type": "教育資金", "urgency": "高"}}),
+    Request("q2", {"total_market_value": "total_market_value", "trade_amount": "trade_amount"}, "rm_name",
+            {"lots": {"asset_class": "外国株式"}}),
+    Request("q3", {"total_assets": "total_assets", "total_tax": "inheritance_tax"}, "prefecture",
+            {"family": {"relationship": "孫"}}),
+    Request("q4", {"product_count": "product_count", "rule_count": "rule_count"}, "product_category",
+            {"rules": {"target_life_event": "教育資金"}}, "products"),
+)
+
+
+def metric_requests(spark: SparkSession, base: str, requests=METRIC_REQUESTS) -> DataFrame:
+    """Answers to business questions that name metrics, a dimension and filters on related tables."""
+    star = star_tables(spark, base)
+    star["estates"] = inheritance_tax(star["customers"], star["family"]).select("customer_id", "estimated_tax")
+    products = {"products": table(spark, base, "dim_trust_product"),
+                "rules": table(spark, base, "dim_product_recommendation")}
+    return answer_requests(requests, {"customers": (CUSTOMER_STAR, star), "products": (PRODUCT_STAR, products)})
+
+
+METRIC_REQUESTS_SQL = f"""
+WITH c AS ({LATEST_CUSTOMER_SQL}),
+trades AS (SELECT customer_id, sum(amount) AS amount FROM (SELECT DISTINCT * FROM fact_transaction) GROUP BY 1),
+lots AS (SELECT customer_id, sum(market_value) AS value FROM fact_portfolio GROUP BY 1),
+foreign_lots AS (SELECT customer_id, sum(market_value) AS value FROM fact_portfolio
+                 WHERE asset_class = '外国株式' GROUP BY 1),
+taxes AS (SELECT customer_id, estimated_tax FROM ({TAX_SQL})),
+q1 AS (SELECT segment AS grp, count(*) AS a, sum(value) AS b FROM c LEFT JOIN lots USING (customer_id)
+       WHERE customer_id IN (SELECT customer_id FROM dim_life_event WHERE event_type = '教育資金' AND urgency = '高')
+       GROUP BY 1),
+q2 AS (SELECT rm_name AS grp, sum(value) AS a, sum(amount) AS b
+       FROM c JOIN foreign_lots USING (customer_id) LEFT JOIN trades USING (customer_id) GROUP BY 1),
+q3 AS (SELECT prefecture AS grp, sum(total_assets) AS a, sum(estimated_tax) AS b
+       FROM c LEFT JOIN taxes USING (customer_id)
+       WHERE customer_id IN (SELECT customer_id FROM dim_family WHERE relationship = '孫') GROUP BY 1),
+q4 AS (SELECT product_category AS grp, count(DISTINCT product_id) AS a, count(*) AS b
+       FROM dim_trust_product JOIN dim_product_recommendation r USING (product_id)
+       WHERE r.target_life_event = '教育資金' GROUP BY 1)
+SELECT request, grp, metric, CAST(coalesce(value, 0) AS DECIMAL(28,2)) AS value FROM (
+  SELECT 'q1' AS request, grp, unnest(['customer_count', 'total_market_value']) AS metric,
+         unnest([a::DECIMAL(28,2), b::DECIMAL(28,2)]) AS value FROM q1
+  UNION ALL SELECT 'q2', grp, unnest(['total_market_value', 'trade_amount']), unnest([a::DECIMAL(28,2), b::DECIMAL(28,2)]) FROM q2
+  UNION ALL SELECT 'q3', grp, unnest(['total_assets', 'total_tax']), unnest([a::DECIMAL(28,2), b::DECIMAL(28,2)]) FROM q3
+  UNION ALL SELECT 'q4', grp, unnest(['product_count', 'rule_count']), unnest([a::DECIMAL(28,2), b::DECIMAL(28,2)]) FROM q4)
+"""
