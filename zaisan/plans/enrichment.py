@@ -9,6 +9,7 @@ from zaisan.operators import documents as doc_ops
 from zaisan.operators import enrich
 from zaisan.operators import news as news_ops
 from zaisan.operators.joins import small_or_shuffled
+from zaisan.operators.labels import assign_labels
 from zaisan.functions.columns import ratio_half_up
 from zaisan.operators.ranking import row_number_within, top_k
 from zaisan.plans.common import customers, table
@@ -46,6 +47,17 @@ def class_distribution(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("article_count"))
 
 
+#: Labels that the sample caller sorts news under.
+NEWS_LABELS = ("個別銘柄の業績・株価", "マクロ経済・金融政策", "税制・相続・贈与", "不動産・REIT", "為替・海外市場",
+               "セクター・テーマ動向")
+
+
+def label_news(spark: SparkSession, base: str, labels=NEWS_LABELS, other: str = "その他") -> DataFrame:
+    """Every article under one of the caller's labels, without labelled examples."""
+    text = F.concat_ws("\n", "title", "content")
+    return assign_labels(_articles(spark, base), "news_id", text, labels, other)
+
+
 # ---------------------------------------------------------------------------
 # Extraction
 
@@ -155,7 +167,7 @@ def report_digest(spark: SparkSession, base: str) -> DataFrame:
 def batch_complete(spark: SparkSession, base: str, model_fn=enrich.offline_summary_model) -> DataFrame:
     """Answer a summary prompt per report with ``model_fn``; failures are kept with their error."""
     reports = table(spark, base, "analyst_reports")
-    prompt = F.concat_ws("\n", F.lit("次のアナリストレポートを3行で要約してください。"),
+    prompt = F.concat_ws("\n", F.lit("営業担当者の面談準備用に、結論・根拠・注意点を一行ずつ書くこと。資料："),
                          F.col("executive_summary"), F.col("investment_thesis"), F.col("key_risks"))
     return enrich.complete(reports, prompt, model_fn, ["report_id"])
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zaisan.functions.columns import split_codes
 from zaisan.operators import positions
+from zaisan.operators.affinity import suggest_items
 from zaisan.plans.common import table
 
 AS_OF = dt.date(2026, 3, 31)
@@ -111,3 +112,21 @@ FROM n LEFT JOIN x ON x.security_code = n.security_code
   AND x.transaction_date BETWEEN publish_date - 5 AND publish_date + 4
 GROUP BY ALL
 """
+
+
+def suggest_securities(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` securities per customer that holders of the same securities also hold."""
+    return suggest_items(table(spark, base, "fact_portfolio").select("customer_id", "security_code"), k)
+
+
+SUGGEST_SECURITIES_SQL = """
+WITH h AS (SELECT DISTINCT customer_id, security_code AS code FROM fact_portfolio WHERE security_code IS NOT NULL),
+n AS (SELECT code, count(*) AS holders FROM h GROUP BY code),
+b AS (SELECT x.code, y.code AS other, count(*) AS shared FROM h x JOIN h y USING (customer_id)
+      WHERE x.code <> y.code GROUP BY ALL),
+s AS (SELECT customer_id, other, sum(shared / holders) AS score FROM h JOIN b USING (code) JOIN n USING (code) GROUP BY ALL)
+SELECT * FROM (
+  SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 6) DESC, other) AS INTEGER)
+         AS rank, other AS security_code, score
+  FROM s WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.customer_id = s.customer_id AND h.code = s.other)) WHERE rank <= 3
+"""
