@@ -8,7 +8,7 @@ fields, a short text, a score) but computes it with Spark:
   score every row in parallel;
 * extraction is regular expressions and keyword tables on column
   expressions;
-* summaries pick sentences in source order;
+* digests pick sentences in source order;
 * similarity is a cosine over term weights, computed by joining term lists
   and summing, never by comparing all pairs.
 
@@ -258,11 +258,6 @@ def first_sentence(text: Column) -> Column:
     return F.get(sentences(text), 0)
 
 
-def three_line_summary(summary: Column, thesis: Column, risks: Column) -> Column:
-    """One line each from the summary, the thesis and the risks, repeats skipped."""
-    return F.concat_ws("\n", first_sentence(summary), first_sentence(thesis), first_sentence(risks))
-
-
 def digest(reports: DataFrame) -> DataFrame:
     """Verdict, three points and one risk per report, in a fixed layout."""
     points = F.array_distinct(sentences(F.col("investment_thesis")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from zaisan.operators import documents as doc_ops
 from zaisan.operators import enrich
 from zaisan.operators import news as news_ops
 from zaisan.operators.joins import small_or_shuffled
+from zaisan.operators.fields import Field, extract_fields
 from zaisan.operators.labels import assign_labels
 from zaisan.functions.columns import ratio_half_up
 from zaisan.operators.ranking import row_number_within, top_k
+from zaisan.operators.summaries import key_sentences
 from zaisan.plans.common import customers, table
 from zaisan.plans.search import NEWS_QUERIES
 from zaisan.session import fresh_work_dir
@@ -61,9 +65,17 @@ def label_news(spark: SparkSession, base: str, labels=NEWS_LABELS, other: str =
 # ---------------------------------------------------------------------------
 # Extraction
 
-def extract_news_fields(spark: SparkSession, base: str) -> DataFrame:
-    """Related stocks, event type, impact, urgency and required action of each article."""
-    return enrich.extract_news_fields(_articles(spark, base))
+def extract_news_fields(spark: SparkSession, base: str, more: Sequence[Field] = ()) -> DataFrame:
+    """Related stocks, event type, impact, urgency and required action of each article.
+
+    ``more`` adds fields of the caller's own.
+    """
+    articles = _articles(spark, base)
+    found = enrich.extract_news_fields(articles)
+    if not more:
+        return found
+    own = extract_fields(articles.select("news_id", "title", "content"), enrich.article_text(), more)
+    return found.join(own.drop("title", "content"), "news_id")
 
 
 def extract_risks(spark: SparkSession, base: str) -> DataFrame:
@@ -153,10 +165,10 @@ def fund_holding_changes(spark: SparkSession, base: str) -> DataFrame:
 # Summaries and briefings
 
 def summarize_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Three-line summary of each report: its summary, thesis and risks."""
+    """Three-line summary of each report: the key sentences of its summary, thesis and risks."""
     reports = table(spark, base, "analyst_reports")
-    return reports.select("report_id", enrich.three_line_summary(
-        F.col("executive_summary"), F.col("investment_thesis"), F.col("key_risks")).alias("summary"))
+    parts = [F.col(c) for c in ("executive_summary", "investment_thesis", "key_risks")]
+    return key_sentences(reports, "report_id", parts).select("report_id", F.array_join("sentences", "\n").alias("summary"))
 
 
 def report_digest(spark: SparkSession, base: str) -> DataFrame:
