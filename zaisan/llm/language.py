@@ -18,6 +18,9 @@ from zaisan.llm.batches import map_texts
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+#: How far the mean log-likelihood of a text's trigrams may lie below the usual one, and how much
+#: further for a single trigram.  Texts of the learned languages stay within 3, those of others are beyond 7.
+LOOSE, LOOSER = 5.0, 10.0
 #: ASCII letters and all bytes of longer characters stay; everything else is a gap.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -38,6 +41,8 @@ class LanguageModel:
         smooth = counts + 0.1
         self.languages, self.rounds, self.penalty = languages, rounds, penalty
         self.table = (smooth / smooth.sum(0)).astype(np.float32)
+        #: Mean log-likelihood of each language's own trigrams, the lowest of them.
+        self.usual = min((c @ np.log(t) / c.sum() for c, t in zip(counts.T, self.table.T) if c.any()), default=0.0)
 
     def _fit(self, likely: np.ndarray, weight: np.ndarray | None, size: int) -> tuple[np.ndarray, float]:
         """Proportions of the given languages and the log-likelihood under them."""
@@ -73,6 +78,13 @@ class LanguageModel:
         return self.languages[best[0]], min(1.0, best[1])
 
 
+    def resembles(self, text: str) -> bool:
+        """Whether the text's trigrams are about as likely as those of a learned language, or of several."""
+        found = grams(text)
+        likely = float(np.log(self.table[found].max(1)).mean())
+        return likely >= self.usual - LOOSE - LOOSER / len(found) ** 0.5
+
+
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     per_language: int = 2000) -> LanguageModel:
     """Learns trigram counts from about ``per_language`` whole texts of each language.
@@ -121,11 +133,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The documents in one of the learned languages, with all their columns; null and letterless texts go."""
+    """The documents in the learned languages, with all their columns.
+
+    Null and letterless texts go, and texts that resemble none of the languages.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.predict(t)[0] != UNKNOWN for t in texts], dtype=bool)
+        model = shared.value
+        return pd.Series([model.predict(t)[0] != UNKNOWN and model.resembles(t) for t in texts], dtype=bool)
 
     return docs.where(known(F.col(text_col)))
