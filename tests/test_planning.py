@@ -15,6 +15,7 @@ from zaisan.session import checkpoint_root
 CASES = [
     (planning.funding_plan, planning.FUNDING_PLAN_SQL),
     (planning.estate_proposals, planning.ESTATE_PROPOSALS_SQL),
+    (planning.gift_plan, planning.GIFT_PLAN_SQL),
     (trading.target_price_outcomes, trading.TARGET_PRICE_OUTCOMES_SQL),
     (trading.news_trade_response, trading.NEWS_TRADE_RESPONSE_SQL),
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_set
 from zaisan.operators import enrich
-from zaisan.operators.customers import merge_versions, current_customers
+from zaisan.operators.customers import current_customers, merge_into, merge_versions
 from zaisan.plans import usage, wealth
 from zaisan.plans.common import table
 from zaisan.streaming import index_refresh
@@ -71,3 +71,15 @@ def test_merging_customer_versions_in_any_order_equals_one_pass(spark):
     for first, then in ((late, early), (early, late)):
         merged = merge_versions(current_customers(first), then).select(*want.columns)
         assert merged.exceptAll(want).isEmpty() and want.exceptAll(merged).isEmpty()
+
+
+def test_stored_customers_take_batches_in_any_order(spark, tmp_path):
+    versions = spark.read.parquet(data_set("odd") + "/dim_customer.parquet")
+    parts = [versions.filter(F.pmod(F.xxhash64("customer_id", "updated_at"), F.lit(3)) == k) for k in range(3)]
+    rows = lambda df: sorted((tuple(r) for r in df.select("customer_id", "updated_at", "total_assets", "version_count").collect()),
+                             key=str)
+    want = rows(current_customers(versions))
+    for order in ((0, 1, 2), (2, 0, 1)):
+        for k in order:
+            stored = merge_into(parts[k], str(tmp_path / str(order[0])))
+        assert rows(stored) == want

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zaisan.functions.columns import clean_name
+from zaisan.sources.versions import latest, publish
 
 
 def latest_rows(df: DataFrame, key: str, order: str, count_as: str | None = None) -> DataFrame:
@@ -58,3 +59,13 @@ def merge_versions(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
     return merged.select("customer_id", *[F.col(f"_row.{c}").alias(c) for c in others],
                          "version_count")
+
+
+def merge_into(updates: DataFrame, folder: str) -> DataFrame:
+    """Merge new customer versions into the current table stored in ``folder``, and return it.
+
+    The first call creates the table.  Batches may come in any order, each once.
+    """
+    fresh = current_customers(updates)
+    before = latest(updates.sparkSession, folder, fresh.schema)
+    return publish(fresh if before is None else merge_versions(before, updates).select(*fresh.columns), folder)

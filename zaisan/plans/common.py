@@ -28,7 +28,7 @@ QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) =
 """
 
 
-def _tax_case_sql(col: str) -> str:
+def tax_case_sql(col: str) -> str:
     *bounded, (_, top_rate, top_deduction) = TAX_BRACKETS
     parts = [f"WHEN {col} <= {upper} THEN {col} * {rate} - {deduction}"
              for upper, rate, deduction in bounded]
@@ -39,7 +39,7 @@ def _tax_case_sql(col: str) -> str:
 #: Tax estimate per current customer with positive assets, keeping the
 #: customer's other columns.
 TAX_SQL = f"""
-SELECT *, {_tax_case_sql('taxable_estate')} AS estimated_tax,
+SELECT *, {tax_case_sql('taxable_estate')} AS estimated_tax,
        {sql_ratio_half_up('taxable_estate * 30', 'total_assets', 2, 10)} AS flat_rate_pct
 FROM (
   SELECT *, CAST(greatest(total_assets - basic_deduction, 0) AS DECIMAL(18,0)) AS taxable_estate

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from zaisan.functions.columns import ratio_half_up, sql_ratio_half_up, trim_blanks
 from zaisan.operators import portfolio, products
+from zaisan.operators.customers import merge_into
 from zaisan.operators.ranking import global_row_number, row_number_within, top_k, top_k_per_group
 from zaisan.operators.tax import inheritance_tax as tax_frame
 from zaisan.plans.common import LATEST_CUSTOMER_SQL, TAX_SQL, customers, table
+from zaisan.session import fresh_work_dir
 
 AS_OF = dt.date(2026, 3, 31)
 
@@ -27,12 +29,17 @@ AS_OF = dt.date(2026, 3, 31)
 # ---------------------------------------------------------------------------
 # Customer book
 
-def current_customers_job(spark: SparkSession, base: str) -> DataFrame:
-    """One current row per customer, with a cleaned name and its version count."""
-    from zaisan.operators.customers import current_customers
-    cur = current_customers(table(spark, base, "dim_customer"))
-    return cur.select("customer_id", "customer_name", "total_assets", "last_contact_date",
-                      "updated_at", "version_count")
+def current_customers_job(spark: SparkSession, base: str, batches: int = 2) -> DataFrame:
+    """One current row per customer, with a cleaned name and its version count.
+
+    The versions are merged batch by batch into a table below the shared folder, as
+    they would arrive from day to day.
+    """
+    columns = ["customer_id", "customer_name", "total_assets", "last_contact_date", "updated_at"]
+    versions, folder = table(spark, base, "dim_customer").select(*columns), fresh_work_dir(spark, "current-customers")
+    for k in range(batches):
+        current = merge_into(versions.filter(F.pmod(F.xxhash64("customer_id", "updated_at"), F.lit(batches)) == k), folder)
+    return current.select(*columns, "version_count")
 
 
 CURRENT_CUSTOMERS_SQL = """
