@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from zaisan.functions.text import normalized, terms
 from zaisan.operators.joins import small_or_shuffled
 from zaisan.operators.ranking import top_k_per_group
+from zaisan.session import fresh_work_dir
 
 #: How significant a difference in frequency must be: a chance of about one in 10,000.
 SIGNIFICANT = 15.0
@@ -59,6 +60,10 @@ def assign_labels(docs: DataFrame, key: str, text: Column, labels: Sequence[str]
     read = docs.select(key, clean.alias("_text")).withColumn("hits", hits) \
         .withColumn("named", F.size(F.filter("hits", lambda n: n > 0))) \
         .withColumn("label", F.when(F.col("named") > 0, F.get(names, F.array_position("hits", F.array_max("hits")).cast("int") - 1)))
+    # Written once: naming, learning and comparing all read the normalised texts.
+    path = f"{fresh_work_dir(docs.sparkSession, 'labels')}/texts"
+    read.write.parquet(path)
+    read = docs.sparkSession.read.schema(read.schema).parquet(path)
     named = read.select(key, "label", "named")
     found = lambda count: read.filter(F.col("named") == count) \
         .select(key, "label", terms(F.col("_text"), already_normalized=True).alias("terms"))
