@@ -57,8 +57,9 @@ def test_segment_totals_read_only_their_columns(spark, capsys):
 
 
 def test_last_arrival_in_a_batch_is_indexed(spark, tmp_path):
-    batch = spark.createDataFrame([("n1", "older words"), ("n1", "newer text")], "news_id string, content string").coalesce(1)
-    index_refresh.process_batch(batch, 0, str(tmp_path))
+    # The order of the rows doesn't count, as files may be read in any order.
+    batch = spark.createDataFrame([("n1", "newer text", 2), ("n1", "older words", 1)], "news_id string, content string, sent int")
+    index_refresh.process_batch(batch, 0, str(tmp_path), "sent")
     terms = {r["term"] for r in index_refresh.current_postings(spark, str(tmp_path)).collect()}
     assert "newer" in terms and "older" not in terms
 

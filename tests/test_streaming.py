@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
+from collections import Counter
+from decimal import Decimal
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from zaisan.operators import documents as doc_ops
@@ -79,10 +84,10 @@ def test_usage_stream_resumes_after_a_stop(spark):
 
 def test_index_refresh_newest_version_wins(spark):
     # Articles made up for the test: n1 is re-sent with new text, n2 re-sent empty.
-    schema = "news_id string, content string"
+    schema = "news_id string, content string, sent int"
     work = tempfile.mkdtemp(prefix="index-")
-    first = spark.createDataFrame([("n1", "金利 上昇"), ("n2", "株価 下落")], schema)
-    second = spark.createDataFrame([("n1", "金利 低下 金利"), ("n2", "")], schema)
+    first = spark.createDataFrame([("n1", "金利 上昇", 1), ("n2", "株価 下落", 2)], schema)
+    second = spark.createDataFrame([("n1", "金利 低下 金利", 3), ("n2", "", 4)], schema)
     first.write.parquet(f"{work}/in/a")
     second.write.parquet(f"{work}/in/b")
     for i, sub in enumerate(("a", "b")):
@@ -90,12 +95,68 @@ def test_index_refresh_newest_version_wins(spark):
             os.utime(f, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
               .option("recursiveFileLookup", "true").parquet(f"{work}/in"))
-    index_refresh.start(stream, f"{work}/out", f"{work}/ckpt").awaitTermination()
+    index_refresh.start(stream, f"{work}/out", f"{work}/ckpt", "sent").awaitTermination()
     got = {(r["news_id"], r["term"]): (r["tf"], r["df"])
            for r in index_refresh.current_postings(spark, f"{work}/out").collect()}
     assert got == {("n1", "金利"): (2, 1), ("n1", "低下"): (1, 1)}
 
 
+def _index_terms(spark, out):
+    return {(r["news_id"], r["term"], r["tf"], r["df"]) for r in index_refresh.current_postings(spark, out).collect()}
+
+
+def test_merged_index_equals_one_pass_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    # Articles made up for the test: ten ids re-sent in random order, some of them empty or null.
+    random, words, out = Random(5), ["rate", "share", "yield", "fund"], str(tmp_path)
+    sent = [(f"n{random.randrange(10)}", random.choice([None, "", *(" ".join(random.choices(words, k=3)) for _ in range(6))]), i)
+            for i in range(40)]
+    random.shuffle(sent)
+    batches = [sent[i:i + 3] for i in range(0, 30, 3)] + [[]]
+    make = lambda rows: spark.createDataFrame(rows, "news_id string, content string, sent int")
+
+    def one_pass(rows):
+        newest = {}
+        for name, text, at in sorted(rows, key=lambda r: r[2]):
+            newest[name] = text
+        counts = {name: Counter((text or "").split()) for name, text in newest.items()}
+        df = Counter(term for terms in counts.values() for term in terms)
+        return {(name, term, tf, df[term]) for name, terms in counts.items() for term, tf in terms.items()}
+
+    for number, rows in enumerate(batches):
+        if number == 8:  # the batch that merges two levels stops in its last merge
+            write = index_refresh._write
+            with monkeypatch.context() as patched:
+                def stop(out_dir, name, postings, versions):
+                    write(out_dir, name, postings, versions)
+                    if name == "segment-8-2":
+                        raise OSError("stopped")
+                patched.setattr(index_refresh, "_write", stop)
+                with pytest.raises(OSError):
+                    index_refresh.process_batch(make(rows), number, out, "sent", fan_in=3)
+            assert _index_terms(spark, out) == one_pass(sum(batches[:8], []))
+        index_refresh.process_batch(make(rows), number, out, "sent", fan_in=3)
+    assert _index_terms(spark, out) == one_pass(sum(batches, []))
+    assert index_refresh.live_segments(spark, out) == ["segment-10-0", "segment-8-2", "segment-9-0"]
+
+
+def test_closed_days_are_not_summed_again(spark, tmp_path):
+    # Requests made up for the test: day 2 closes day 1; a copy of r1 in a later batch counts once.
+    schema = ("request_id string, user_name string, agent_name string, start_time timestamp, end_time timestamp, "
+              "tokens bigint, token_credits decimal(12,6), seq int")
+    at = lambda day, hour: dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+    request = lambda name, day, hour, seq: (name, "u", "A", at(day, hour), at(day, hour), 5, Decimal("0.5"), seq)
+    batches = [[request("r1", 1, 9, 1)], [request("r1", 1, 9, 2), request("r2", 1, 23, 3)], [request("r3", 2, 9, 4)],
+               [], [request("r4", 1, 10, 5), ("r5", "u", "A", None, None, 5, Decimal("0.5"), 6)]]
+    out = str(tmp_path)
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # each batch is repeated, as after a stop
+            daily_usage.process_batch(spark.createDataFrame(rows, schema), number, out, "seq")
+    totals = daily_usage.final_totals(spark, out)
+    assert {(str(r["day"]), r["user_name"], r["request_count"], r["late_dropped"]) for r in totals.collect()} == {
+        ("2026-03-01", "u", 2, 0), ("2026-03-01", daily_usage.LATE, 0, 1), ("2026-03-02", "u", 1, 0), ("None", "u", 1, 0)}
+    assert not [f for f in totals.inputFiles() if "kept_day=2026-03-01" in f]
+
+
 def test_fund_stream_skips_a_path_seen_before(spark):
     # Reports made up for the test.
     work = tempfile.mkdtemp(prefix="funds-")
