@@ -50,6 +50,18 @@ def test_nearest_against_brute_force(vectors):
     assert found[found["query_id"] == 200].sort_values("rank")["vec_id"].tolist() == [9, *range(180, 189)]
 
 
+@pytest.mark.parametrize("spread", [1.0, 2.0])
+def test_nearest_among_vectors_of_very_unequal_length(spark, spread):
+    random = np.random.default_rng(11)
+    values = random.normal(size=(1500, 32)) * np.exp(random.normal(0, spread, 1500))[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), k=20).toPandas()
+    scores = values[::20] @ values.T
+    scores[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
+    want = {(20 * q, int(v)) for q, row in enumerate(scores) for v in np.argsort(-row)[:20]}
+    assert len(want & set(zip(found["query_id"], found["vec_id"]))) >= 0.95 * len(want)
+
+
 def test_small_and_empty_tables_give_all_candidates(vectors):
     rows = vectors[1].where("vec_id < 6")
     assert neighbours.nearest(rows, rows.where("vec_id = 0")).count() == 5

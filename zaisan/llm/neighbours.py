@@ -4,6 +4,10 @@ A fast pseudo-rotation, three rounds of random signs and a Hadamard transform,
 turns a vector; its bucket is the signed axis it then lies nearest to.  Near
 vectors share buckets often.  A query looks into the buckets of its nearest axes
 in each of several tables, and all candidates are compared exactly.
+
+Buckets know angles only, but a long vector has a large inner product at a wide angle
+too.  So a vector longer than most is stored under several of its nearest axes, as many
+as it is times longer than the median.
 """
 
 from __future__ import annotations
@@ -46,17 +50,21 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-signed, 1, kind="stable")[:, :probes]
 
 
-def _hashed(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
-    """Adds ``bucket``: one row per vector, table and probed axis."""
+def _hashed(vectors: DataFrame, tables: int, probes: int, usual: float | None = None) -> DataFrame:
+    """Adds ``bucket``: one row per vector, table and probed axis.
+
+    With a ``usual`` length, a vector gets ``probes`` axes for each time that it has that length.
+    """
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 values = matrix(part.column(1))
+                times = np.fmax(1, np.linalg.norm(values, axis=1) // usual) if usual else np.ones(len(values))
                 for table in range(tables):
-                    axes = nearest_axes(values, table, probes)
-                    rows = np.repeat(np.arange(len(values)), axes.shape[1])
-                    bucket = pa.array(axes.ravel().astype(np.int64) + (table << 32))
+                    axes = nearest_axes(values, table, int(min(times.max() * probes, 1 << 30)))
+                    rows, place = np.nonzero(np.arange(axes.shape[1]) < times[:, None] * probes)
+                    bucket = pa.array(axes[rows, place].astype(np.int64) + (table << 32))
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(rows)), part.column(1).take(pa.array(rows)), bucket],
                         names=["id", "vector", "bucket"])
@@ -97,7 +105,9 @@ def _best(k: int):
 
 
 def _candidates(vectors: DataFrame, queries: DataFrame, k: int, tables: int, probes: int) -> DataFrame:
-    stored, stored_blocks = _blocks(written(_hashed(vectors, tables, 1), "buckets"), BLOCK)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    usual = vectors.agg(F.percentile_approx(length, 0.5)).first()[0]
+    stored, stored_blocks = _blocks(written(_hashed(vectors, tables, 1, usual), "buckets"), BLOCK)
     asked, asked_blocks = _blocks(written(_hashed(queries, tables, probes), "probes"), BLOCK)
     # Every block of a bucket's vectors meets every block of its queries.
     each = lambda counts, name: counts.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias(name))
