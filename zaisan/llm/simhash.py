@@ -21,6 +21,8 @@ from zaisan.llm.components import connected_components
 from zaisan.llm.storage import written
 
 SEED = 42
+#: Up to so many fingerprints that meet in the first filter are compared with each other.
+SMALL_GROUP = 8
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -78,13 +80,12 @@ def _may_have_neighbours(prints: DataFrame, max_bits: int) -> DataFrame:
     keyed = prints.select("print", halves.alias("half")).select("print", "half", masks.alias("mask")) \
         .select("print", F.col("half").bitwiseXOR(F.col("mask")).alias("key"))
     order = Window.partitionBy("key").orderBy("print")
-    near = {n: F.lag("print", n).over(order) if n > 0 else F.lead("print", -n).over(order) for n in (-2, -1, 1, 2)}
-    seen = keyed.select("print", *(v.alias(f"n{n + 2}") for n, v in near.items()))
-    # Where only two meet, their distance decides at once; larger groups go on whole.
-    only = F.coalesce("n1", "n3")
-    more = F.col("n0").isNotNull() | F.col("n4").isNotNull() | (F.col("n1").isNotNull() & F.col("n3").isNotNull())
-    close = F.bit_count(F.col("print").bitwiseXOR(only)) <= max_bits
-    return seen.where(only.isNotNull() & (more | close)).select("print").distinct()
+    # In a small group the distances decide; of a larger one, what has too many beside it goes on unseen.
+    others = [side("print", n).over(order) for side in (F.lag, F.lead) for n in range(1, SMALL_GROUP)]
+    more = F.lag("print", SMALL_GROUP).over(order).isNotNull() | F.lead("print", SMALL_GROUP).over(order).isNotNull()
+    seen = keyed.select("print", more.alias("more"), F.array(*others).alias("others"))
+    close = F.exists("others", lambda other: F.bit_count(F.col("print").bitwiseXOR(other)) <= max_bits)
+    return seen.where(F.col("more") | close).select("print").distinct()
 
 
 def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
