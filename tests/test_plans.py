@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from zaisan.operators.search import build_index
 from zaisan.plans import metrics, research, search, usage, wealth
 from conftest import data_set
 
@@ -31,6 +32,21 @@ def test_nested_loop_only_for_checked_rule_broadcast(spark):
     assert "BroadcastNestedLoopJoin" in plan and "BroadcastExchange" in plan
 
 
+def test_indexing_sends_no_documents_to_every_task(spark):
+    docs = spark.createDataFrame([("a", "alpha beta"), ("b", "beta"), (None, "beta")], "id string, body string")
+    index = build_index(docs, ["id"], "body")
+    assert "Broadcast" not in plan_of(index.postings)
+    assert {r["id"] for r in index.postings.collect()} == {"a", "b"}
+
+
+@pytest.mark.parametrize("job,key", [(search.boosted_search, "news_id")],
+                         ids=["boosted_search"])
+def test_a_row_per_article_or_customer_is_never_broadcast(spark, job, key):
+    joins = [line for line in plan_of(job(spark, data_set("sf0.001"))).splitlines() if "Join" in line]
+    assert any("SortMergeJoin" in line and f"[{key}#" in line for line in joins), joins
+    assert not [line for line in joins if "BroadcastHashJoin" in line and f"{key}#" in line], joins
+
+
 @pytest.mark.parametrize("job", [wealth.gain_ranking, usage.request_history, search.news_search],
                          ids=["gain_ranking", "request_history", "news_search"])
 def test_top_k_per_group_limits_before_the_shuffle(spark, job):
