@@ -39,8 +39,8 @@ def test_indexing_sends_no_documents_to_every_task(spark):
     assert {r["id"] for r in index.postings.collect()} == {"a", "b"}
 
 
-@pytest.mark.parametrize("job,key", [(search.boosted_search, "news_id")],
-                         ids=["boosted_search"])
+@pytest.mark.parametrize("job,key", [(search.boosted_search, "news_id"), (search.search_quality, "news_id")],
+                         ids=["boosted_search", "search_quality"])
 def test_a_row_per_article_or_customer_is_never_broadcast(spark, job, key):
     joins = [line for line in plan_of(job(spark, data_set("sf0.001"))).splitlines() if "Join" in line]
     assert any("SortMergeJoin" in line and f"[{key}#" in line for line in joins), joins
