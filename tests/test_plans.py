@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from zaisan.operators.search import build_index
-from zaisan.plans import metrics, research, search, usage, wealth
+from zaisan.plans import enrichment, metrics, research, search, usage, wealth
 from conftest import data_set
 
 
@@ -39,8 +39,9 @@ def test_indexing_sends_no_documents_to_every_task(spark):
     assert {r["id"] for r in index.postings.collect()} == {"a", "b"}
 
 
-@pytest.mark.parametrize("job,key", [(search.boosted_search, "news_id"), (search.search_quality, "news_id")],
-                         ids=["boosted_search", "search_quality"])
+@pytest.mark.parametrize("job,key", [(search.boosted_search, "news_id"), (search.search_quality, "news_id"),
+                                     (enrichment.text_similarity, "customer_id")],
+                         ids=["boosted_search", "search_quality", "text_similarity"])
 def test_a_row_per_article_or_customer_is_never_broadcast(spark, job, key):
     joins = [line for line in plan_of(job(spark, data_set("sf0.001"))).splitlines() if "Join" in line]
     assert any("SortMergeJoin" in line and f"[{key}#" in line for line in joins), joins
