@@ -109,6 +109,25 @@ def test_federated_and_fund_comparison(spark):
     assert 0 < len(cmp) <= 6
 
 
+def test_queries_that_differ_in_unknown_terms_are_one_search(spark):
+    # Documents and questions made up for the test.
+    docs = spark.createDataFrame([("a", "alpha beta"), ("b", "beta gamma gamma")], "id string, body string")
+    index = s.build_index(docs, ["id"], "body")
+    queries = spark.createDataFrame([(q, q) for q in ("c1 beta", "c2 beta", "beta beta", "c3")], "query_id string, text string")
+    known = {r["query_id"]: r["known"] for r in s.with_known_terms(index, queries).collect()}
+    assert known.keys() == {"c1 beta", "c2 beta", "beta beta"}
+    assert known["c1 beta"] == known["c2 beta"] != known["beta beta"]
+
+
+def test_gather_evidence_equals_a_search_per_question(spark):
+    base = data_set("sf0.01")
+    got = {(r["question"], r["rank"]): (r["id"], round(r["cosine"], 9))
+           for r in search.gather_evidence(spark, base).collect() if r["source"] == "reports"}
+    asked = spark.createDataFrame([(q, q) for q in {q for q, _ in got}], "query_id string, text string")
+    found = s.search(search.report_index(spark, base), asked, 5).collect()
+    assert got == {(r["query_id"], r["rank"]): (r["report_id"], round(r["cosine"], 9)) for r in found}
+
+
 def test_gather_evidence_routes(spark):
     base = data_set("sf0.001")
     rows = search.gather_evidence(spark, base).collect()
