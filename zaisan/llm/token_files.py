@@ -31,6 +31,10 @@ from zaisan.llm.storage import shared_path, written
 BATCH = 64
 #: Chunks of text in a worker's cache, about 200 bytes each.
 MOST_CACHED = 1_000_000
+#: A control character that texts hardly ever hold.
+MARK = "\x01"
+#: New chunks encoded at a time.
+TOGETHER = 2_000
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -56,6 +60,37 @@ class LibraryEncoder:
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.width.itemsize == 2 else "I"
         self.chunks: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.word_ends, self.marks = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        self.word_ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.marks[mark if len(mark) == 1 else []] = True
+
+    def ids_of(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk.
+
+        Chunks are encoded faster as one text than each alone.  Words of letters
+        alone are told apart by the ids that end a word, others by a mark
+        between them, which no chunk holds.
+        """
+        words = [c for c in chunks if c.isalpha()]
+        others = [c for c in chunks if not c.isalpha() and MARK not in c]
+        known = self._together(words, " ", self.word_ends, 0) | self._together(others, f" {MARK} ", self.marks, 1)
+        left = [c for c in chunks if c not in known]
+        known.update((c, array(self.code, e.ids).tobytes())
+                     for c, e in zip(left, self.tokenizer.encode_batch_fast(left, add_special_tokens=False)))
+        return [known[c] for c in chunks]
+
+    def _together(self, chunks: list[str], between: str, last: np.ndarray, extra: int) -> dict[str, bytes]:
+        """Ids by chunk from one text, cut after each id in ``last`` without its ``extra`` ids; none if cuts are unclear."""
+        ids = array(self.code, self.tokenizer.encode(between.join([*chunks, ""]), add_special_tokens=False).ids)
+        ends = np.flatnonzero(last[np.frombuffer(ids, self.width)]) + 1 if ids else []
+        if len(ends) != len(chunks):
+            return {}
+        size, data = self.width.itemsize, ids.tobytes()
+        cuts = (np.array(ends, np.int64) * size).tolist()
+        return {c: data[a:b - extra * size] for c, a, b in zip(chunks, [0, *cuts], cuts)}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; a null text counts as empty."""
@@ -66,8 +101,9 @@ class LibraryEncoder:
         known = self.chunks
         found = [list(map(known.get, p)) for p in parts]
         new = list({c for p, f in zip(parts, found) if None in f for c, ids in zip(p, f) if ids is None})
-        known.update((c, array(self.code, e.ids).tobytes())
-                     for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        for first in range(0, len(new), TOGETHER):
+            some = new[first:first + TOGETHER]
+            known.update(zip(some, self.ids_of(some)))
         out = [np.frombuffer(b"".join(map(known.__getitem__, p) if None in f else f), self.width)
                for p, f in zip(parts, found)]
         for c in new:
