@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zaisan.operators import enrich
 from zaisan.operators import news as news_ops
-from zaisan.plans import enrichment
+from zaisan.plans import enrichment, research
 from conftest import data_set
 
 
@@ -177,3 +177,18 @@ def test_fund_report_trend_on_built_files(spark, tmp_path):
     a = got[(fund, apr)]
     assert (a["previous_month"], a["nav_change"], a["nav_change_pct"]) == (feb, Decimal("-625.00"), Decimal("-5.90"))
     assert (a["net_assets_change"], a["net_assets_change_pct"]) == (Decimal(-1_100_000_000), Decimal("-10.00"))
+
+
+def test_action_digest_covers_every_holding_and_is_spread_over_tasks(spark, tmp_path):
+    base = str(tmp_path)
+    lots = spark.read.parquet(f"{data_set('sf0.1')}/fact_portfolio.parquet").join(spark.range(20))
+    lots.withColumn("customer_id", F.concat("customer_id", "id")).withColumn("portfolio_id", F.concat("portfolio_id", "id")) \
+        .drop("id").write.parquet(f"{base}/fact_portfolio.parquet")
+    spark.read.parquet(f"{data_set('sf0.01')}/news_articles.parquet").write.parquet(f"{base}/news_articles.parquet")
+    keys = ["customer_id", "security_code", "news_id"]
+    digest = enrichment.news_action_digest(spark, base).withColumn("task", F.spark_partition_id())
+    alerts = research.holding_alerts(spark, base).select(keys).distinct()
+    assert digest.count() == alerts.count() == digest.join(alerts, keys).count()
+    tasks = [r["count"] for r in digest.groupBy("task").count().collect()]
+    assert max(tasks) < sum(tasks) / 2
+    assert digest.filter("sentiment is null or news_class is null or action is null").isEmpty()
