@@ -57,6 +57,23 @@ def test_automaton_encodes_and_decodes_like_the_library(spark, docs, empty):
         assert encoder.encode(text) == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_encoded_together_have_the_ids_of_each_alone():
+    # Random chunks made up for the test: words with signs, accents, contractions, digits, special strings.
+    pick = random.Random(1)
+    signs = [*"abcdeiorstnhABESTÀÉßÿøµªİΣΩ가🙂'<>|!,.;:-_[]()^`~*%$0129/\\×÷", "\u0301", "\x1f", "\x01", "'s", "<|endoftext|>", "</w>"]
+    chunks = {"".join(pick.choices(signs[:pick.choice([20, 60, 70])], k=pick.randint(1, 9))) for _ in range(20_000)}
+    chunks |= {"ab" * 20, "ab" * 20 + "c", "a" + "!" * 40, "a" + "!" * 41, "y" * 3000 + "."}
+    with open(WORD_FILE, encoding="utf-8") as file:
+        encoder = token_files.LibraryEncoder(file.read())
+    assert encoder.words is not None
+    texts = sorted(chunks)
+    library = Tokenizer.from_file(WORD_FILE)
+    for some in (texts[::2], texts, [" ".join(texts), None, ""]):
+        want = [library.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert [ids.tolist() for ids in encoder.encode(some)] == want
+    assert max(map(len, encoder.chunks)) <= bpe.LONGEST_CACHED
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     library, start, want = Tokenizer.from_file(WORD_FILE), 0, []
     for row in sorted(docs.collect(), key=lambda r: (r.doc_id, r.text or "")):

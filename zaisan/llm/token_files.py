@@ -10,12 +10,15 @@ token ids cut into sequences of fixed length.  Its columns:
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,18 @@ from zaisan.llm.storage import shared_path, written
 BATCH = 64
 #: Chunks of text in a worker's cache, about 200 bytes each.
 MOST_CACHED = 1_000_000
+#: A chunk per line: letters of Latin-1 with the signs after them, or anything else.  These letters have one lower
+#: case and one normal form each, and no sign here takes part in a rule for contractions or special strings.
+PLAIN = re.compile(r"^(?:([A-Za-zÀ-ÖØ-öø-ÿ]{1,%d})([!-&(-/:;=-@\[-`{-~]{0,%d})|.*)$" % (LONGEST_CACHED, LONGEST_CACHED),
+                   re.MULTILINE)
+#: Rules under which a run of letters is encoded on its own, by its lower case.
+WORD_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -49,13 +64,47 @@ class LibraryEncoder:
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.code = "H" if self.width.itemsize == 2 else "I"
         self.chunks: dict[str, bytes] = {}
+        rules, suffix = json.loads(definition), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.words = None
+        if suffix and all(rules[k] == v for k, v in WORD_RULES.items()) and all(
+                "<" in t["content"] for t in rules["added_tokens"]):
+            # The same model without the rules that change nothing in lower-case words.
+            self.words = Tokenizer(self.tokenizer.model)
+            self.words.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self.tokenizer.get_vocab()
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def ids_of(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of each distinct chunk.
+
+        Most new chunks are a word, perhaps with signs after it.  Such words are
+        encoded together, and their ids are cut after each one that ends a word.
+        """
+        if self.words is None:
+            return self._each(chunks)
+        known = self.chunks
+        parts = [(w.lower(), s) for w, s in PLAIN.findall("\n".join(chunks))]
+        words = list({w for w, _ in parts if w}.difference(known))
+        ids = np.array(self.words.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.width)
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * self.width.itemsize).tolist()
+        stream = ids.tobytes()
+        known.update(zip(words, [stream[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        known.update(self._each(list({s for _, s in parts if s}.difference(known))))
+        found = {c: known[w] + known[s] if s else known[w] for c, (w, s) in zip(chunks, parts, strict=True) if w}
+        return found | self._each([c for c, (w, _) in zip(chunks, parts) if not w])
+
+    def _each(self, chunks: list[str]) -> dict[str, bytes]:
+        return {c: array(self.code, e.ids).tobytes()
+                for c, e in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False))}
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; a null text counts as empty."""
@@ -64,12 +113,10 @@ class LibraryEncoder:
         if len(self.chunks) > MOST_CACHED:
             self.chunks.clear()
         known = self.chunks
-        found = [list(map(known.get, p)) for p in parts]
-        new = list({c for p, f in zip(parts, found) if None in f for c, ids in zip(p, f) if ids is None})
-        known.update((c, array(self.code, e.ids).tobytes())
-                     for c, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-        out = [np.frombuffer(b"".join(map(known.__getitem__, p) if None in f else f), self.width)
-               for p, f in zip(parts, found)]
+        new = list(set(chain.from_iterable(parts)).difference(known))
+        if new:
+            known.update(self.ids_of(new))
+        out = [np.frombuffer(b"".join(map(known.__getitem__, p)), self.width) for p in parts]
         for c in new:
             if len(c) > LONGEST_CACHED:
                 del known[c]
